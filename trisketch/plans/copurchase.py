@@ -1,0 +1,93 @@
+"""The part co-purchase graph of an order table, and its triangle statistics.
+
+Two parts are linked when they appear on lines with different line numbers
+of the same order. Raw links are all pairs of order lines ``x, y`` with
+``x.l_linenumber < y.l_linenumber``; the graph keeps each unordered pair of
+distinct, non-NULL part keys once.
+
+Neither quantity enumerates the raw line pairs:
+
+* the raw pair count is ``(n² - Σ c²) / 2`` per order, from counts ``c`` of
+  lines per line number, i.e. two small aggregates;
+* the graph first folds each order to one row per part with the min and max
+  of its line numbers. Two parts of an order are linked unless both sit on
+  one and the same single line number, so one self-join on the order key
+  (skew-split by adaptive execution) yields every simple edge.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trisketch.functions.hashing import HashRow
+from trisketch.operators.common import merge_single_rows
+from trisketch.operators.triangles import bucket_estimate, median_estimate, triangle_count, triangle_trials
+
+ORDER, PART, LINE = "l_orderkey", "l_partkey", "l_linenumber"
+
+
+
+def copurchase_raw_pairs(lineitem: DataFrame) -> DataFrame:
+    """``(n_raw)``: pairs of lines of one order with ``x.linenumber < y.linenumber``."""
+    lines = lineitem.where(F.col(ORDER).isNotNull() & F.col(LINE).isNotNull())
+    per_line = lines.groupBy(ORDER, LINE).agg(F.count(F.lit(1)).alias("_c"))
+    per_order = per_line.groupBy(ORDER).agg(
+        F.sum("_c").alias("_n"), F.sum(F.col("_c") * F.col("_c")).alias("_q")
+    )
+    return per_order.agg(
+        F.coalesce(F.sum((F.col("_n") * F.col("_n") - F.col("_q")) / 2), F.lit(0)).cast("bigint").alias("n_raw")
+    )
+
+
+def copurchase_edges(lineitem: DataFrame) -> DataFrame:
+    """The simple co-purchase graph ``(u, v)``, ``u < v``."""
+    lines = lineitem.where(F.col(ORDER).isNotNull() & F.col(LINE).isNotNull() & F.col(PART).isNotNull())
+    parts = lines.groupBy(ORDER, PART).agg(F.min(LINE).alias("_lo"), F.max(LINE).alias("_hi"))
+    x = parts.select(ORDER, F.col(PART).alias("u"), F.col("_lo").alias("_ulo"), F.col("_hi").alias("_uhi"))
+    y = parts.select(ORDER, F.col(PART).alias("v"), F.col("_lo").alias("_vlo"), F.col("_hi").alias("_vhi"))
+    same_single_line = (
+        (F.col("_ulo") == F.col("_uhi"))
+        & (F.col("_vlo") == F.col("_vhi"))
+        & (F.col("_ulo") == F.col("_vlo"))
+    )
+    linked = x.join(y, ORDER).where((F.col("u") < F.col("v")) & ~same_single_line)
+    return linked.select(F.col("u").cast("bigint").alias("u"), F.col("v").cast("bigint").alias("v")).distinct()
+
+
+def copurchase_triangle_count(lineitem: DataFrame) -> DataFrame:
+    """One row: ``(n_raw, n_simple, n_vertices, triangles)`` of the co-purchase graph."""
+    simple = copurchase_edges(lineitem)
+    n_simple = simple.agg(F.count(F.lit(1)).cast("bigint").alias("n_simple"))
+    n_vertices = (
+        simple.select(F.explode(F.array("u", "v")).alias("x"))
+        .distinct()
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_vertices"))
+    )
+    merged = merge_single_rows(copurchase_raw_pairs(lineitem), n_simple, n_vertices, triangle_count(simple))
+    return merged.select("n_raw", "n_simple", "n_vertices", "triangles")
+
+
+def copurchase_triangle_estimates(
+    lineitem: DataFrame,
+    rows: list[HashRow],
+    colors: int = 4,
+    seed: int = 42,
+) -> DataFrame:
+    """One row: node-colour trials (in trial order), their median, the bucket estimate and the exact count."""
+    simple = copurchase_edges(lineitem)
+    trials = triangle_trials(simple, colors, rows)
+    listed = trials.agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("trial", "estimate"))), lambda s: s["estimate"]).alias(
+            "color_trials"
+        )
+    )
+    n_simple = simple.agg(F.count(F.lit(1)).cast("bigint").alias("n_simple"))
+    merged = merge_single_rows(
+        n_simple,
+        listed,
+        median_estimate(trials).withColumnRenamed("triangles", "color_median"),
+        bucket_estimate(simple, colors, seed).withColumnRenamed("estimate", "bucket_estimate"),
+        triangle_count(simple),
+    )
+    return merged.select("n_simple", "color_trials", "color_median", "bucket_estimate", "triangles")
