@@ -126,3 +126,18 @@ def test_colour_triple_methods_agree_on_the_graph(spark, data_dir):
     listing = sorted(triangles_by_color_triple(simple, 3, row).collect())
     replicated = sorted(triangles_by_color_triple(simple, 3, row, method="replicated").collect())
     assert listing == replicated
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_listing_and_subgraph_strategies_agree(spark, data_dir, folder):
+    from trisketch.functions.hashing import load_hash_rows
+    from trisketch.operators.graph import canonical_edges
+
+    base = os.path.join(data_dir, folder)
+    if not os.path.isdir(base):
+        base = os.path.join(os.path.dirname(data_dir.rstrip("/")), folder)
+    simple = canonical_edges(spark.read.parquet(os.path.join(base, "graph_edges.parquet")))
+    rows = load_hash_rows(spark.read.parquet(os.path.join(base, "hash_rows.parquet")), 3)
+    listing = sorted(tj.method_counts(simple, [1, 3, 4], rows).collect())
+    subgraphs = sorted(tj.method_counts(simple, [1, 3, 4], rows, strategy="subgraphs").collect())
+    assert listing == subgraphs

@@ -13,7 +13,10 @@ from trisketch.functions.hashing import (
 from trisketch.functions.parsing import (
     EDGE_PAD,
     STREAM_PAD,
+    edge_line_pattern,
+    extract_int64,
     parse_int64,
+    single_integer_pattern,
     strict_int64_text,
 )
 
@@ -28,6 +31,9 @@ __all__ = [
     "sketch_sign",
     "EDGE_PAD",
     "STREAM_PAD",
+    "edge_line_pattern",
+    "extract_int64",
     "parse_int64",
+    "single_integer_pattern",
     "strict_int64_text",
 ]

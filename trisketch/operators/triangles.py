@@ -42,15 +42,20 @@ from trisketch.operators.graph import (
 )
 
 
-def orient_by_degree(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def orient_by_degree(simple: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> DataFrame:
     """``(*by, src, dst)``: each simple edge directed from lower to higher ``(degree, id)``.
 
     Degrees are one aggregate over both ends; the two lookups are equi-joins
     that adaptive execution broadcasts while the degree table is small and
-    otherwise runs as sort-merge joins with skewed partitions split.
+    otherwise runs as sort-merge joins with skewed partitions split. With
+    ``materialize`` the input goes through one hash exchange on ``(*by, u)``
+    first, so an expensive input (tagged subgraphs) is computed once and the
+    degree pass and the first lookup both read that exchange.
     """
     keys = list(by)
-    ends = simple.select(*keys, F.col("u").alias("_x")).unionByName(simple.select(*keys, F.col("v").alias("_x")))
+    if materialize:
+        simple = simple.repartition(*keys, "u")
+    ends = simple.select(*keys, F.explode(F.array("u", "v")).alias("_x"))
     deg = ends.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_d"))
     du = deg.select(*keys, F.col("_x").alias("u"), F.col("_d").alias("_du"))
     dv = deg.select(*keys, F.col("_x").alias("v"), F.col("_d").alias("_dv"))
@@ -63,32 +68,33 @@ def orient_by_degree(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _edges_with_lists(simple: DataFrame, by: Sequence[str]) -> DataFrame:
+def _edges_with_lists(simple: DataFrame, by: Sequence[str], materialize: bool = False) -> DataFrame:
     """``(*by, src, dst, out_src, out_dst)`` for every directed edge.
 
     ``out_src`` comes from exploding the grouped list (no join); ``out_dst``
     is looked up with one left join, NULL when ``dst`` has no out-edges.
     """
     keys = list(by)
-    oriented = orient_by_degree(simple, keys)
+    oriented = orient_by_degree(simple, keys, materialize)
     adj = oriented.groupBy(*keys, "src").agg(F.collect_list("dst").alias("out"))
     directed = adj.select(*keys, "src", F.explode("out").alias("dst"), F.col("out").alias("out_src"))
     lookup = adj.select(*keys, F.col("src").alias("dst"), F.col("out").alias("out_dst"))
     return directed.join(lookup, [*keys, "dst"], "left")
 
 
-def triangle_count(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def triangle_count(simple: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> DataFrame:
     """Exact triangles of a simple graph, optionally per group: ``(*by, triangles)``.
 
     ``simple`` holds distinct ``(*by, u, v)`` with ``u < v`` (see
     ``canonical_edges``). Without ``by`` the result is one row (0 on a graph
     without triangles); with ``by`` it is one row per group with an edge.
+    ``materialize`` computes a costly input once (see :func:`orient_by_degree`).
     """
     keys = list(by)
     closed = F.when(F.col("out_dst").isNull(), F.lit(0)).otherwise(
         F.size(F.array_intersect("out_src", "out_dst"))
     )
-    edges = _edges_with_lists(simple, keys).select(*keys, closed.alias("_t"))
+    edges = _edges_with_lists(simple, keys, materialize).select(*keys, closed.alias("_t"))
     if keys:
         return edges.groupBy(*keys).agg(F.sum("_t").cast("bigint").alias("triangles"))
     return edges.agg(F.coalesce(F.sum("_t"), F.lit(0)).cast("bigint").alias("triangles"))
@@ -244,31 +250,37 @@ def triangle_report(
 
     ``color_median`` is the median of the node-colour trials (``repeats`` = R),
     ``edge_bucket`` the seeded bucket estimate and ``exact`` the exact count.
+    All chosen methods are counted by one grouped triangle count.
     """
+    from trisketch.plans.triangle_jobs import KIND_BUCKET, KIND_COLOR, KIND_EXACT, method_counts
+
     check_colors(colors, p)
     unknown = [m for m in methods if m not in ("color_median", "edge_bucket", "exact")]
     require(not unknown, f"unknown triangle methods {unknown}")
-    parts = []
-    for m in methods:
-        if m == "color_median":
-            val = median_estimate(triangle_trials(simple, colors, rows, p))
-            reps = len(rows)
-        elif m == "edge_bucket":
-            val = bucket_estimate(simple, colors, seed).withColumnRenamed("estimate", "triangles")
-            reps = 1
-        else:
-            val = triangle_count(simple)
-            reps = 1
-        parts.append(
-            val.select(
-                F.lit(m).alias("method"),
-                F.lit(colors).cast("int").alias("colors"),
-                F.lit(reps).cast("int").alias("repeats"),
-                F.col("triangles").cast("bigint").alias("triangles"),
-            )
-        )
-    rows_out = [merge_single_rows(part, edge_count(edges)) for part in parts]
-    body = rows_out[0]
-    for part in rows_out[1:]:
-        body = body.unionByName(part)
-    return body.select("method", "n_edges", "colors", "repeats", "triangles")
+    require(len(methods) >= 1, "need at least one method")
+    counts = method_counts(
+        simple,
+        [colors],
+        rows,
+        seed=seed,
+        with_color="color_median" in methods,
+        with_bucket="edge_bucket" in methods,
+        with_exact="exact" in methods,
+        p=p,
+    )
+    per_method = counts.groupBy("kind").agg(
+        F.median("triangles").cast("bigint").alias("triangles"), F.count(F.lit(1)).alias("_n")
+    )
+    named = per_method.select(
+        F.when(F.col("kind") == KIND_COLOR, F.lit("color_median"))
+        .when(F.col("kind") == KIND_BUCKET, F.lit("edge_bucket"))
+        .when(F.col("kind") == KIND_EXACT, F.lit("exact"))
+        .alias("method"),
+        F.lit(colors).cast("int").alias("colors"),
+        F.when(F.col("kind") == KIND_COLOR, F.lit(len(rows))).otherwise(F.lit(1)).cast("int").alias("repeats"),
+        "triangles",
+    )
+    n = edge_count(edges)
+    # n_edges is one row; it is spread over the few method rows by exploding a literal key on both sides.
+    keyed_n = n.select(F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"), "n_edges")
+    return named.join(keyed_n, "method").select("method", "n_edges", "colors", "repeats", "triangles")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashRow
 from trisketch.operators.common import merge_single_rows
-from trisketch.operators.triangles import bucket_estimate, median_estimate, triangle_count, triangle_trials
+from trisketch.operators.triangles import triangle_count
 
 ORDER, PART, LINE = "l_orderkey", "l_partkey", "l_linenumber"
 
@@ -74,20 +74,23 @@ def copurchase_triangle_estimates(
     colors: int = 4,
     seed: int = 42,
 ) -> DataFrame:
-    """One row: node-colour trials (in trial order), their median, the bucket estimate and the exact count."""
+    """One row: node-colour trials (in trial order), their median, the bucket estimate and the exact count.
+
+    All methods come from one listing of the graph's triangles.
+    """
+    from trisketch.plans.triangle_jobs import KIND_BUCKET, KIND_COLOR, KIND_EXACT, method_counts
+
     simple = copurchase_edges(lineitem)
-    trials = triangle_trials(simple, colors, rows)
-    listed = trials.agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("trial", "estimate"))), lambda s: s["estimate"]).alias(
-            "color_trials"
-        )
+    counts = method_counts(simple, [colors], rows, seed=seed)
+    colour = F.col("kind") == KIND_COLOR
+    summary = counts.agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.when(colour, F.struct("trial", "triangles")))), lambda s: s["triangles"]
+        ).alias("color_trials"),
+        F.median(F.when(colour, F.col("triangles"))).cast("bigint").alias("color_median"),
+        F.max(F.when(F.col("kind") == KIND_BUCKET, F.col("triangles"))).cast("bigint").alias("bucket_estimate"),
+        F.max(F.when(F.col("kind") == KIND_EXACT, F.col("triangles"))).cast("bigint").alias("triangles"),
     )
     n_simple = simple.agg(F.count(F.lit(1)).cast("bigint").alias("n_simple"))
-    merged = merge_single_rows(
-        n_simple,
-        listed,
-        median_estimate(trials).withColumnRenamed("triangles", "color_median"),
-        bucket_estimate(simple, colors, seed).withColumnRenamed("estimate", "bucket_estimate"),
-        triangle_count(simple),
-    )
+    merged = merge_single_rows(n_simple, summary)
     return merged.select("n_simple", "color_trials", "color_median", "bucket_estimate", "triangles")

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.parsing import STREAM_PAD, strict_int64_text, stripped
+from trisketch.functions.parsing import STREAM_PAD, extract_int64, single_integer_pattern, strict_int64_text, stripped
 
 REASON_NULL = "null"
 REASON_BLANK = "blank"
@@ -37,14 +37,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def parse_stream_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``item`` (the integer, or NULL) and ``reason`` (NULL for items)."""
+    value = extract_int64(line, single_integer_pattern(STREAM_PAD))
     s = stripped(line, STREAM_PAD)
-    is_int = strict_int64_text(s)
-    value = F.when(is_int, s.try_cast("bigint"))
     reason = (
-        F.when(F.col(line).isNull(), F.lit(REASON_NULL))
+        F.when(value.isNotNull(), F.lit(None).cast("string"))
+        .when(F.col(line).isNull(), F.lit(REASON_NULL))
         .when(s == "", F.lit(REASON_BLANK))
-        .when(is_int & value.isNull(), F.lit(REASON_OUT_OF_RANGE))
-        .when(~is_int, F.lit(REASON_NOT_INTEGER))
+        .when(strict_int64_text(s), F.lit(REASON_OUT_OF_RANGE))
+        .otherwise(F.lit(REASON_NOT_INTEGER))
     )
     return lines.withColumn("item", value).withColumn("reason", reason)
 
