@@ -134,3 +134,22 @@ def test_bounded_job_with_threshold_and_late_batch(spark, scratch_dir):
     assert got.collect() == expected.collect()
     # Batches 0..2 hold 15 lines: batch 3 starts at 15 >= 12, so three batches are admitted.
     assert got.collect()[0].n_items == 15
+
+
+def test_text_stream_batches_are_micro_batches(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "text")
+    out = os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    # Made-up stream files: one micro-batch each, 4 lines per file.
+    for i, body in enumerate(["1\n2\n2\nx\n", "5\n5\n 7\n\n", "9\n9\n9\n9\n"]):
+        with open(os.path.join(src, f"part-{i}.txt"), "w") as fh:
+            fh.write(body)
+        time.sleep(0.05)
+    sj.text_stream_job(spark, out, "text", path=src, threshold=5, trigger=sj.Trigger(max_files_per_trigger=1))
+    sizes = sorted((r.batch_id, r.n_items) for r in sj.read_batch_sizes(spark, out).collect())
+    assert [n for _, n in sizes] == [4, 4, 4]
+    counts = sj.read_batch_counts(spark, out)
+    # Threshold 5: the first two micro-batches are admitted, the third is never counted.
+    assert sorted((r.item, r.freq) for r in counts.collect()) == [(1, 1), (2, 2), (5, 2), (7, 1)]
+    report = sr.stream_report(sj.read_batch_sizes(spark, out), counts, ROWS, 3, 8, 0, 100, 5).collect()[0]
+    assert (report.n_items, report.n_in_range, report.f2) == (8, 6, 10.0)

@@ -30,6 +30,8 @@ LEFT, RIGHT = 5, 200
 DEPTH, WIDTH = 5, 64
 THRESHOLD = 10_000_000
 TOP_K = 10
+# Version of the streaming plans' state layout; a new version starts from a fresh checkpoint folder.
+STATE_VERSION = 1
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def _sketch(spark: SparkSession, base_dir: str, spec: sk.SketchSpec, left: int =
 
 
 def _folder(spark: SparkSession, job: str, base_dir: str, *params) -> str:
-    return job_folder(spark, job, os.path.abspath(base_dir), *params)
+    return job_folder(spark, job, STATE_VERSION, os.path.abspath(base_dir), *params)
 
 
 # --- lines, batches and quarantine ----------------------------------------------

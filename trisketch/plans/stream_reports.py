@@ -103,35 +103,48 @@ def config_histograms(
     configs: Sequence[StreamConfig],
     block_size: int = 1024,
 ) -> tuple[DataFrame, DataFrame]:
-    """Per setting: admitted stream length ``(config_id, n_items)`` and histogram ``(config_id, item, freq)``."""
+    """Per setting: admitted stream length ``(config_id, n_items)`` and histogram ``(config_id, item, freq)``.
+
+    Batch counts are first folded into one histogram per *distinct*
+    threshold (usually a handful), and each setting then takes its range
+    from the histogram of its threshold, so the per-batch table is expanded
+    by the number of thresholds, not the number of settings.
+    """
+    big = 2**63 - 1
     lo = min(c.lo for c in configs)
     hi = max(c.hi for c in configs)
-    tags = _config_literal(configs)
-    if all(c.threshold is None for c in configs):
+    limits = sorted({big if c.threshold is None else c.threshold for c in configs})
+    limit_tags = F.array(*[F.lit(t).cast("bigint") for t in limits])
+    in_span = counts.where(F.col("item").between(lo, hi))
+    if limits == [big]:
         sized = sizes.select("batch_id", "n_items", F.lit(0).cast("bigint").alias("_before"))
-        tagged_counts = counts.where(F.col("item").between(lo, hi)).select(
-            "item", "freq", F.lit(0).cast("bigint").alias("_before")
-        )
+        tagged_counts = in_span.select("item", "freq", F.lit(0).cast("bigint").alias("_before"))
     else:
         sized = prefix_sums(sizes.select("batch_id", "n_items"), "batch_id", ["n_items"], block_size).withColumnRenamed(
             "n_items_before", "_before"
         )
-        tagged_counts = (
-            counts.where(F.col("item").between(lo, hi))
-            .join(sized.select("batch_id", "_before"), "batch_id")
-            .select("item", "freq", "_before")
-        )
-    lengths = (
-        sized.select("n_items", "_before", F.inline(tags))
+        tagged_counts = in_span.join(sized.select("batch_id", "_before"), "batch_id").select("item", "freq", "_before")
+    per_limit_len = (
+        sized.select("n_items", "_before", F.explode(limit_tags).alias("_t"))
+        .where(F.col("_before") < F.col("_t"))
+        .groupBy("_t")
+        .agg(F.sum("n_items").alias("n_items"))
+    )
+    per_limit_hist = (
+        tagged_counts.select("item", "freq", "_before", F.explode(limit_tags).alias("_t"))
         .where(F.col("_before") < F.col("_t"))
-        .groupBy("config_id")
-        .agg(F.sum("n_items").cast("bigint").alias("n_items"))
+        .groupBy("_t", "item")
+        .agg(F.sum("freq").alias("freq"))
+    )
+    tags = _config_literal(configs)
+    lengths = per_limit_len.select("n_items", "_t", F.inline(tags).alias("config_id", "_lo", "_hi", "_ct")).where(
+        F.col("_t") == F.col("_ct")
     )
+    lengths = lengths.select("config_id", F.col("n_items").cast("bigint").alias("n_items"))
     hist = (
-        tagged_counts.select("item", "freq", "_before", F.inline(tags))
-        .where((F.col("_before") < F.col("_t")) & F.col("item").between(F.col("_lo"), F.col("_hi")))
-        .groupBy("config_id", "item")
-        .agg(F.sum("freq").cast("bigint").alias("freq"))
+        per_limit_hist.select("item", "freq", "_t", F.inline(tags).alias("config_id", "_lo", "_hi", "_ct"))
+        .where((F.col("_t") == F.col("_ct")) & F.col("item").between(F.col("_lo"), F.col("_hi")))
+        .select("config_id", "item", F.col("freq").cast("bigint").alias("freq"))
     )
     return lengths, hist
 

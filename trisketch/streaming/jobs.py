@@ -186,6 +186,44 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_epochs(spark, os.path.join(out_dir, "quarantine"), QUARANTINE_SCHEMA)
 
 
+def text_stream_job(
+    spark: SparkSession,
+    out_dir: str,
+    source_format: str = "text",
+    options: dict[str, str] | None = None,
+    path: str | None = None,
+    threshold: int | None = None,
+    trigger: Trigger = Trigger(),
+):
+    """Store per-batch sizes, item counts and quarantine of a plain text stream (one item per line).
+
+    For sources without batch ids – a socket, a folder of text files – each
+    micro-batch is one batch and its epoch id is the batch id, so batch
+    admission follows processing-time batches; ``line_no`` is a position id
+    within the micro-batch. Text folders and other
+    replayable sources recover exactly from the checkpoint; a socket cannot
+    replay, so a restart there resumes with whatever the socket sends next.
+    """
+    reader = spark.readStream.format(source_format)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    if trigger.max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(trigger.max_files_per_trigger))
+    raw = reader.load(path) if path is not None else reader.load()
+    lines = raw.select(F.col("value").alias("line"))
+
+    def handle(df: DataFrame, epoch_id: int) -> None:
+        numbered = df.select(
+            F.lit(int(epoch_id)).cast("bigint").alias("batch_id"),
+            F.monotonically_increasing_id().alias("line_no"),
+            "line",
+        )
+        _write_batch_tables(parse_stream_lines(numbered), epoch_id, out_dir, threshold, quarantine=True)
+
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", _ckpt(out_dir, "text"))
+    return _run(trigger.apply(writer).start(), trigger)
+
+
 # --- running tables -----------------------------------------------------------
 
 
