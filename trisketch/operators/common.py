@@ -29,3 +29,22 @@ def require(condition: bool, message: str) -> None:
     """Parameter check raised before any data is read."""
     if not condition:
         raise ValueError(message)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage into the session's checkpoint folder.
+
+    Used for intermediates that a plan reads several times (the simple edge
+    set, per-batch stream tables): without it each branch of the plan would
+    recompute them from the raw tables. The folder is the cluster's shared
+    ``spark.checkpoint.dir``; when the session names none, ``df`` is returned
+    unchanged and simply recomputed where it is used.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashRow
-from trisketch.operators.common import merge_single_rows
+from trisketch.operators.common import materialize, merge_single_rows
 from trisketch.operators.triangles import triangle_count
 
 ORDER, PART, LINE = "l_orderkey", "l_partkey", "l_linenumber"
@@ -57,7 +57,7 @@ def copurchase_edges(lineitem: DataFrame) -> DataFrame:
 
 def copurchase_triangle_count(lineitem: DataFrame) -> DataFrame:
     """One row: ``(n_raw, n_simple, n_vertices, triangles)`` of the co-purchase graph."""
-    simple = copurchase_edges(lineitem)
+    simple = materialize(copurchase_edges(lineitem))
     n_simple = simple.agg(F.count(F.lit(1)).cast("bigint").alias("n_simple"))
     n_vertices = (
         simple.select(F.explode(F.array("u", "v")).alias("x"))
@@ -80,7 +80,7 @@ def copurchase_triangle_estimates(
     """
     from trisketch.plans.triangle_jobs import KIND_BUCKET, KIND_COLOR, KIND_EXACT, method_counts
 
-    simple = copurchase_edges(lineitem)
+    simple = materialize(copurchase_edges(lineitem))
     counts = method_counts(simple, [colors], rows, seed=seed)
     colour = F.col("kind") == KIND_COLOR
     summary = counts.agg(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.hashing import FIXED_HASH_ROWS, load_hash_rows
 from trisketch.operators import graph as g
 from trisketch.operators import triangles as t
+from trisketch.operators.common import materialize
 from trisketch.plans import copurchase as cp
 from trisketch.plans import triangle_jobs as tj
 from trisketch.sources import edge_files as ef
@@ -29,7 +30,8 @@ def _edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _simple(spark: SparkSession, base_dir: str) -> DataFrame:
-    return g.canonical_edges(_edges(spark, base_dir))
+    # The simple graph is read by several branches of every triangle plan; compute it once.
+    return materialize(g.canonical_edges(_edges(spark, base_dir)))
 
 
 def _rows(spark: SparkSession, base_dir: str, count: int):
@@ -177,7 +179,7 @@ def median_estimate(spark: SparkSession, base_dir: str, colors: int = 4, repeats
 def triangle_report(spark: SparkSession, base_dir: str, colors: int = 4, repeats: int = 5, seed: int = 42) -> DataFrame:
     tj.check_job(colors, repeats)
     edges = _edges(spark, base_dir)
-    return t.triangle_report(edges, g.canonical_edges(edges), colors, _rows(spark, base_dir, repeats), seed=seed)
+    return t.triangle_report(edges, _simple(spark, base_dir), colors, _rows(spark, base_dir, repeats), seed=seed)
 
 
 def triangle_estimate_job(

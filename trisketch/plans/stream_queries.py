@@ -19,6 +19,7 @@ from trisketch.functions.hashing import FIXED_HASH_ROWS, load_hash_rows
 from trisketch.operators import batches as bt
 from trisketch.operators import frequency as fq
 from trisketch.operators import sketch as sk
+from trisketch.operators.common import materialize
 from trisketch.plans import stream_reports as sr
 from trisketch.plans.stream_tables import event_tables, line_tables
 from trisketch.sources import item_stream as its
@@ -47,7 +48,8 @@ def _in_range(spark: SparkSession, base_dir: str, left: int = LEFT, right: int =
 
 
 def _histogram(spark: SparkSession, base_dir: str, left: int = LEFT, right: int = RIGHT) -> DataFrame:
-    return fq.item_histogram(_in_range(spark, base_dir, left, right))
+    # One row per distinct in-range value, read by several branches of each sketch plan.
+    return materialize(fq.item_histogram(_in_range(spark, base_dir, left, right)))
 
 
 def _spec(spark: SparkSession, base_dir: str, depth: int = DEPTH, width: int = WIDTH) -> sk.SketchSpec:
@@ -142,8 +144,8 @@ def approx_f2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_f2_by_batch(spark: SparkSession, base_dir: str, left: int = LEFT, right: int = RIGHT) -> DataFrame:
     lines = _lines(spark, base_dir)
-    counts = fq.batch_item_counts(fq.range_filter(its.stream_items(lines), left, right))
-    return fq.running_f2_by_batch(bt.batch_sizes(lines), counts)
+    counts = materialize(fq.batch_item_counts(fq.range_filter(its.stream_items(lines), left, right)))
+    return fq.running_f2_by_batch(materialize(bt.batch_sizes(lines)), counts)
 
 
 # --- Count Sketch ---------------------------------------------------------------------

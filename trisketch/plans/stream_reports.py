@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PRIME, HashRow, hash_rows_literal, sketch_bucket, sketch_sign
 from trisketch.operators.batches import prefix_sums
-from trisketch.operators.common import require
+from trisketch.operators.common import materialize, require
 from trisketch.operators.frequency import norm
 
 # Upper bound on the total cells of all settings for the broadcast probe side.
@@ -184,6 +184,9 @@ def stream_report_by_config(
     for c in configs:
         c.check(len(rows))
     spark: SparkSession = sizes.sparkSession
+    # Both tables are read by many branches below; compute each once.
+    sizes = materialize(sizes)
+    counts = materialize(counts)
     lengths, hist = config_histograms(sizes, counts, configs)
     _, squares = config_sketches(hist, configs, rows, p)
     f = F.col("freq").cast("double")
