@@ -22,14 +22,11 @@ PLANNED = [
     gq.triangles_by_color_triple,
     gq.graph_profile,
     gq.dataset_triangle_report,
-    gq.copurchase_triangle_count,
-    gq.copurchase_triangle_estimates,
     sq.stream_report,
     sq.stream_report_by_config,
     sq.sketch_accuracy_sweep,
     sq.running_f2_by_batch,
     sq.top_k_item_frequencies,
-    sq.event_sketch_width_sweep,
 ]
 
 
@@ -48,9 +45,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     df = sq.range_filter(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<batch_id:bigint,line_no:int,line:string>" in plan
-    li = gq.copurchase_triangle_count(spark, os.path.join(data_dir, "sf0.001"))
-    assert "l_extendedprice" not in _plan(li)
-    assert "IsNotNull(l_orderkey)" in _plan(li)
+    profile = gq.graph_profile(spark, os.path.join(data_dir, "sf0.001"))
+    assert "ReadSchema: struct<src:bigint,dst:bigint>" in _plan(profile)
 
 
 def _lines(spark, rows):

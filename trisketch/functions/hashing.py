@@ -33,17 +33,6 @@ class HashRow:
     d: int = 0
 
 
-# Fixed hash rows (row_id, a, b, c, d), modulus 8191, used by the co-purchase
-# and events reports; trial t and sketch row t use row t.
-FIXED_HASH_ROWS = [
-    HashRow(0, 1237, 4001, 2741, 811),
-    HashRow(1, 5651, 97, 6553, 3067),
-    HashRow(2, 3319, 7703, 977, 5209),
-    HashRow(3, 7013, 2459, 4483, 1601),
-    HashRow(4, 419, 6007, 7717, 7349),
-]
-
-
 def _col(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 

@@ -1,7 +1,7 @@
 """Ready-to-run graph jobs over a folder of tables.
 
 Each function takes a session and the folder holding the tables
-(``graph_edges``, ``edge_lines``, ``hash_rows``, ``lineitem``) and returns a
+(``graph_edges``, ``edge_lines``, ``hash_rows``) and returns a
 DataFrame. Parameters default to the job's documented settings and can be
 overridden. Jobs that store results write below the session's shared
 checkpoint folder and return the stored table.
@@ -14,11 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import FIXED_HASH_ROWS, load_hash_rows
+from trisketch.functions.hashing import load_hash_rows
 from trisketch.operators import graph as g
 from trisketch.operators import triangles as t
 from trisketch.operators.common import materialize
-from trisketch.plans import copurchase as cp
 from trisketch.plans import triangle_jobs as tj
 from trisketch.sources import edge_files as ef
 from trisketch.sources.tables import read_table
@@ -230,14 +229,3 @@ def approx_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     exact = t.triangle_count(_simple(spark, base_dir))
     return exact.select(F.col("triangles").cast("double").alias("triangles_approx"))
-
-
-# --- co-purchase graph -------------------------------------------------------------
-
-
-def copurchase_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cp.copurchase_triangle_count(read_table(spark, base_dir, "lineitem"))
-
-
-def copurchase_triangle_estimates(spark: SparkSession, base_dir: str, colors: int = 4, seed: int = 42) -> DataFrame:
-    return cp.copurchase_triangle_estimates(read_table(spark, base_dir, "lineitem"), FIXED_HASH_ROWS, colors, seed)

@@ -1,7 +1,7 @@
 """Ready-to-run stream jobs over a folder of tables.
 
 Each function takes a session and the folder holding the tables
-(``stream_lines``, ``hash_rows``, ``sketch_configs``, ``events``) and returns
+(``stream_lines``, ``hash_rows``, ``sketch_configs``) and returns
 a DataFrame. Batch statistics read the stored stream as a table; the
 streaming jobs read it with ``readStream`` and keep their state and output
 below the session's shared checkpoint folder, so a rerun resumes instead of
@@ -15,13 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import FIXED_HASH_ROWS, load_hash_rows
+from trisketch.functions.hashing import load_hash_rows
 from trisketch.operators import batches as bt
 from trisketch.operators import frequency as fq
 from trisketch.operators import sketch as sk
 from trisketch.operators.common import materialize
 from trisketch.plans import stream_reports as sr
-from trisketch.plans.stream_tables import event_tables, line_tables
+from trisketch.plans.stream_tables import line_tables
 from trisketch.sources import item_stream as its
 from trisketch.sources.tables import read_table, table_path
 from trisketch.streaming import jobs as sj
@@ -237,11 +237,6 @@ def sketch_accuracy_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return sr.sketch_accuracy_sweep(sizes, counts, configs, rows)
 
 
-def event_sketch_width_sweep(spark: SparkSession, base_dir: str, widths: tuple[int, ...] = (16, 64, 256, 1024)) -> DataFrame:
-    sizes, counts = event_tables(read_table(spark, base_dir, "events"))
-    return sr.width_sweep(sizes, counts, FIXED_HASH_ROWS, widths, DEPTH, LEFT, RIGHT)
-
-
 # --- streaming jobs -------------------------------------------------------------------------
 
 
@@ -288,18 +283,3 @@ def stream_sketch_job(
     return sj.stream_sketch_job(
         spark, table_path(base_dir, "stream_lines"), out, rows, depth, width, left, right, threshold
     )
-
-
-def event_stream_report(
-    spark: SparkSession,
-    base_dir: str,
-    depth: int = DEPTH,
-    width: int = WIDTH,
-    left: int = LEFT,
-    right: int = RIGHT,
-    threshold: int = THRESHOLD,
-) -> DataFrame:
-    out = _folder(spark, "event_stream_report", base_dir, threshold)
-    return sj.event_stream_job(
-        spark, table_path(base_dir, "events"), out, FIXED_HASH_ROWS, 2000, depth, width, left, right, threshold
-    )

@@ -5,9 +5,8 @@ item, freq)`` counts items per batch. Both are computed with map-side partial
 aggregation, so a batch (or an item) holding a large share of the stream is
 combined within tasks before any shuffle.
 
-Two stored streams are supported: a table of text lines keyed by
-``(batch_id, line_no)`` (copies count once), and a table of numeric events
-cut into batches of consecutive event ids.
+The stored stream is a table of text lines keyed by ``(batch_id, line_no)``;
+copies of a line count once.
 """
 
 from __future__ import annotations
@@ -19,34 +18,6 @@ from trisketch.operators.batches import batch_sizes
 from trisketch.operators.frequency import batch_item_counts
 from trisketch.sources.item_stream import stream_items
 
-# Bounds of a double that floors into a signed 64-bit integer.
-_I64_LO = -9.223372036854775808e18
-_I64_HI = 9.223372036854775808e18
-
-
 def line_tables(stream_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(sizes, counts)`` of a stored text stream; lines that are not items count in sizes only."""
     return batch_sizes(stream_lines), batch_item_counts(stream_items(stream_lines))
-
-
-def event_lines(events: DataFrame, batch_size: int = 2000, value: str = "value") -> DataFrame:
-    """Events as a stream of items: ``(batch_id, line_no, item)``.
-
-    ``batch_id = floor(event_id / batch_size)``; ``item = floor(value)``, NULL
-    (not an item) for NULL, NaN, infinite or beyond-64-bit values.
-    """
-    v = F.col(value).cast("double")
-    finite = v.isNotNull() & ~F.isnan(v) & (v >= F.lit(_I64_LO)) & (v < F.lit(_I64_HI))
-    return events.select(
-        F.floor(F.col("event_id") / F.lit(batch_size)).cast("bigint").alias("batch_id"),
-        F.col("event_id").cast("bigint").alias("line_no"),
-        F.when(finite, F.floor(v).cast("bigint")).alias("item"),
-    )
-
-
-def event_tables(events: DataFrame, batch_size: int = 2000) -> tuple[DataFrame, DataFrame]:
-    """``(sizes, counts)`` of the events stream: every event row is one line."""
-    lines = event_lines(events, batch_size)
-    sizes = lines.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_items"))
-    counts = batch_item_counts(lines.where(F.col("item").isNotNull()))
-    return sizes, counts

@@ -31,7 +31,6 @@ from trisketch.operators.batches import prefix_sums
 from trisketch.operators.frequency import range_filter
 from trisketch.operators.sketch import SketchSpec, count_sketch
 from trisketch.plans.stream_reports import stream_report
-from trisketch.plans.stream_tables import event_lines
 from trisketch.sources.item_stream import LINE_KEY, parse_stream_lines, stream_source
 from trisketch.streaming.storage import path_exists, read_epochs, read_latest, write_epoch
 
@@ -309,12 +308,11 @@ def stream_sketch_job(
     return stream_report(sizes, counts, rows, depth, width, left, right, threshold, p)
 
 
-def event_stream_job(
+def line_stream_report_job(
     spark: SparkSession,
-    source: str,
+    lines: DataFrame,
     out_dir: str,
     rows: Sequence[HashRow],
-    batch_size: int = 2000,
     depth: int = 5,
     width: int = 64,
     left: int = 5,
@@ -323,20 +321,18 @@ def event_stream_job(
     trigger: Trigger = Trigger(),
     p: int = DEFAULT_PRIME,
 ) -> DataFrame:
-    """The bounded sketch job over a stored events table read as a stream, one batch per ``batch_size`` ids."""
+    """The bounded sketch job over any streaming DataFrame of parsed lines.
+
+    ``lines`` is a streaming ``(batch_id, line_no, item, reason)`` where
+    ``reason`` is NULL for items. Per-batch sizes and counts are stored as in
+    :func:`stream_ingest_job`, and the one-row report is computed from them.
+    """
     SketchSpec(width, tuple(rows[:depth]), p).check()
-    raw = stream_source(spark, source, _source_schema(spark, source), trigger.max_files_per_trigger)
-    lines = event_lines(raw, batch_size).select(
-        "batch_id",
-        "line_no",
-        "item",
-        F.when(F.col("item").isNull(), F.lit("not_item")).alias("reason"),
-    )
 
     def handle(df: DataFrame, epoch_id: int) -> None:
         _write_batch_tables(df, epoch_id, out_dir, threshold, quarantine=False)
 
-    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", _ckpt(out_dir, "events"))
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", _ckpt(out_dir, "lines"))
     _run(trigger.apply(writer).start(), trigger)
     sizes = read_batch_sizes(spark, out_dir)
     counts = read_batch_counts(spark, out_dir)
