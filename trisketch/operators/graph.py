@@ -78,7 +78,8 @@ def edge_buckets(simple: DataFrame, buckets: int, seed: int = 42) -> DataFrame:
     return simple.select(edge_bucket("u", "v", buckets, seed).alias("bucket"), "u", "v")
 
 
-def _sorted_triple(x, y, z):
+def sorted_triple(x, y, z):
+    """``(smallest, middle, largest)`` of three integer columns, as INT columns."""
     lo = F.least(x, y, z)
     hi = F.greatest(x, y, z)
     return lo.cast("int"), (x + y + z - lo - hi).cast("int"), hi.cast("int")
@@ -95,7 +96,7 @@ def color_triple_edges(simple: DataFrame, colors: int, a: int, b: int, p: int =
     rep = simple.select(
         "u", "v", cu.alias("_cu"), cv.alias("_cv"), F.explode(F.sequence(F.lit(0), F.lit(colors - 1))).alias("_i")
     )
-    c1, c2, c3 = _sorted_triple(F.col("_cu"), F.col("_cv"), F.col("_i"))
+    c1, c2, c3 = sorted_triple(F.col("_cu"), F.col("_cv"), F.col("_i"))
     return rep.select(c1.alias("c1"), c2.alias("c2"), c3.alias("c3"), "u", "v")
 
 
@@ -110,7 +111,7 @@ def color_triple_loads(simple: DataFrame, colors: int, a: int, b: int, p: int =
     cv = color_of("v", a, b, colors, p)
     pairs = simple.groupBy(cu.alias("_cu"), cv.alias("_cv")).agg(F.count(F.lit(1)).alias("_n"))
     rep = pairs.select("_cu", "_cv", "_n", F.explode(F.sequence(F.lit(0), F.lit(colors - 1))).alias("_i"))
-    c1, c2, c3 = _sorted_triple(F.col("_cu"), F.col("_cv"), F.col("_i"))
+    c1, c2, c3 = sorted_triple(F.col("_cu"), F.col("_cv"), F.col("_i"))
     return rep.groupBy(c1.alias("c1"), c2.alias("c2"), c3.alias("c3")).agg(
         F.sum("_n").cast("bigint").alias("n_copies")
     )

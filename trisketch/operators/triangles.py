@@ -31,13 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PRIME, HashRow, color_of, edge_bucket, hash_rows_literal
-from trisketch.operators.common import merge_single_rows, require
+from trisketch.operators.common import require
 from trisketch.operators.graph import (
-    _sorted_triple,
+    sorted_triple,
     check_buckets,
     check_colors,
     color_triple_edges,
-    edge_count,
     monochrome_edges,
 )
 
@@ -145,7 +144,7 @@ def _triple_keys(simple: DataFrame, colors: int, row: HashRow, p: int) -> DataFr
     cv = color_of("v", row.a, row.b, colors, p)
     pairs = simple.select(cu.alias("_cu"), cv.alias("_cv")).distinct()
     rep = pairs.select("_cu", "_cv", F.explode(F.sequence(F.lit(0), F.lit(colors - 1))).alias("_i"))
-    c1, c2, c3 = _sorted_triple(F.col("_cu"), F.col("_cv"), F.col("_i"))
+    c1, c2, c3 = sorted_triple(F.col("_cu"), F.col("_cv"), F.col("_i"))
     return rep.select(c1.alias("c1"), c2.alias("c2"), c3.alias("c3")).distinct()
 
 
@@ -179,7 +178,7 @@ def triangles_by_color_triple(
     cx = color_of("x", row.a, row.b, colors, p)
     cy = color_of("y", row.a, row.b, colors, p)
     cz = color_of("z", row.a, row.b, colors, p)
-    t1, t2, t3 = _sorted_triple(cx, cy, cz)
+    t1, t2, t3 = sorted_triple(cx, cy, cz)
     if method == "replicated":
         tri = tri.where((F.col("c1") == t1) & (F.col("c2") == t2) & (F.col("c3") == t3))
         counts = tri.groupBy("c1", "c2", "c3").agg(F.count(F.lit(1)).alias("_n"))
@@ -235,52 +234,3 @@ def median_estimate(trials: DataFrame, column: str = "estimate") -> DataFrame:
     For an even number of trials the middle two are averaged before truncation.
     """
     return trials.agg(F.median(column).cast("bigint").alias("triangles"))
-
-
-def triangle_report(
-    edges: DataFrame,
-    simple: DataFrame,
-    colors: int,
-    rows: Sequence[HashRow],
-    methods: Sequence[str] = ("color_median", "edge_bucket", "exact"),
-    seed: int = 42,
-    p: int = DEFAULT_PRIME,
-) -> DataFrame:
-    """One row per method: ``(method, n_edges, colors, repeats, triangles)``.
-
-    ``color_median`` is the median of the node-colour trials (``repeats`` = R),
-    ``edge_bucket`` the seeded bucket estimate and ``exact`` the exact count.
-    All chosen methods are counted by one grouped triangle count.
-    """
-    from trisketch.plans.triangle_jobs import KIND_BUCKET, KIND_COLOR, KIND_EXACT, method_counts
-
-    check_colors(colors, p)
-    unknown = [m for m in methods if m not in ("color_median", "edge_bucket", "exact")]
-    require(not unknown, f"unknown triangle methods {unknown}")
-    require(len(methods) >= 1, "need at least one method")
-    counts = method_counts(
-        simple,
-        [colors],
-        rows,
-        seed=seed,
-        with_color="color_median" in methods,
-        with_bucket="edge_bucket" in methods,
-        with_exact="exact" in methods,
-        p=p,
-    )
-    per_method = counts.groupBy("kind").agg(
-        F.median("triangles").cast("bigint").alias("triangles"), F.count(F.lit(1)).alias("_n")
-    )
-    named = per_method.select(
-        F.when(F.col("kind") == KIND_COLOR, F.lit("color_median"))
-        .when(F.col("kind") == KIND_BUCKET, F.lit("edge_bucket"))
-        .when(F.col("kind") == KIND_EXACT, F.lit("exact"))
-        .alias("method"),
-        F.lit(colors).cast("int").alias("colors"),
-        F.when(F.col("kind") == KIND_COLOR, F.lit(len(rows))).otherwise(F.lit(1)).cast("int").alias("repeats"),
-        "triangles",
-    )
-    n = edge_count(edges)
-    # n_edges is one row; it is spread over the few method rows by exploding a literal key on both sides.
-    keyed_n = n.select(F.explode(F.array(*[F.lit(m) for m in methods])).alias("method"), "n_edges")
-    return named.join(keyed_n, "method").select("method", "n_edges", "colors", "repeats", "triangles")

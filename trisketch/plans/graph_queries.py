@@ -178,7 +178,7 @@ def median_estimate(spark: SparkSession, base_dir: str, colors: int = 4, repeats
 def triangle_report(spark: SparkSession, base_dir: str, colors: int = 4, repeats: int = 5, seed: int = 42) -> DataFrame:
     tj.check_job(colors, repeats)
     edges = _edges(spark, base_dir)
-    return t.triangle_report(edges, _simple(spark, base_dir), colors, _rows(spark, base_dir, repeats), seed=seed)
+    return tj.triangle_report(edges, _simple(spark, base_dir), colors, _rows(spark, base_dir, repeats), seed=seed)
 
 
 def triangle_estimate_job(

@@ -12,7 +12,6 @@ copies of a line count once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trisketch.operators.batches import batch_sizes
 from trisketch.operators.frequency import batch_item_counts
