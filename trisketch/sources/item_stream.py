@@ -75,28 +75,24 @@ def stream_source(
     schema,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming DataFrame over Parquet files at ``path`` (a folder or one file).
-
-    New files are picked up in modification-time order; ``max_files_per_trigger``
-    bounds how many a micro-batch takes.
+    """A streaming DataFrame over Parquet files at ``path``.
+
+    ``path`` is a folder of files, or one table stored as ``<name>.parquet``
+    (a single file or a folder of part files). A named table is streamed
+    through a one-name glob on its parent folder, which the file source
+    accepts for files and folders alike. New files are picked up in
+    modification-time order; ``max_files_per_trigger`` bounds how many a
+    micro-batch takes.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not _is_dir(spark, path):
-        # A single file: stream it through a glob on its folder.
-        folder, name = os.path.split(path.rstrip("/"))
+    folder, name = os.path.split(path.rstrip("/"))
+    if name.endswith(".parquet"):
         return reader.option("basePath", folder).parquet(os.path.join(folder, name[:-1] + "[" + name[-1] + "]"))
     return reader.parquet(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def read_item_stream(
     stream_lines: DataFrame,
     watermark: str = "1 hour",
