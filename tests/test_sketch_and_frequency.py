@@ -167,3 +167,13 @@ def test_running_f2_never_decreases(spark):
                 counts[x] = counts.get(x, 0) + 1
         assert r.n_in_range == sum(counts.values())
         assert r.f2 == float(sum(c * c for c in counts.values()))
+
+
+def test_top_k_with_a_collision_free_sketch_is_exact(spark):
+    spec = sk.SketchSpec(8191, ROWS)
+    values = [7] * 9 + [5] * 4 + [12] * 4 + [3] * 2 + [99]
+    hist = _hist(spark, values)
+    cells = sk.count_sketch(hist, spec, weight="freq")
+    top = [(r.rank, r.item, r.freq_estimate, r.freq) for r in sk.top_k_item_frequencies(hist, cells, spec, 3).collect()]
+    assert top == [(1, 7, 9.0, 9), (2, 5, 4.0, 4), (3, 12, 4.0, 4)]
+    assert len(sk.top_k_item_frequencies(hist, cells, spec, 10).collect()) == 5

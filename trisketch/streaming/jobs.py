@@ -141,8 +141,11 @@ def _write_batch_tables(
         )
         if threshold is not None:
             known = read_batch_sizes(spark, out_dir)
-            before = prefix_sums(known, "batch_id", ["n_items"]).where(F.col("n_items_before") < F.lit(threshold))
-            counts = counts.join(before.select("batch_id"), "batch_id", "left_semi")
+            total = known.agg(F.coalesce(F.sum("n_items"), F.lit(0))).first()[0]
+            # While all known lines fit under the threshold every batch has fewer earlier lines, so all count.
+            if total > threshold:
+                before = prefix_sums(known, "batch_id", ["n_items"]).where(F.col("n_items_before") < F.lit(threshold))
+                counts = counts.join(before.select("batch_id"), "batch_id", "left_semi")
         write_epoch(counts, os.path.join(out_dir, "counts"), epoch_id)
         if quarantine:
             bad = parsed.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "line", "reason")
