@@ -4,7 +4,7 @@ WITH lines AS (
 parsed AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS s FROM lines
 ),
-judged AS (
+classified AS (
     SELECT batch_id, line_no, batch_time, line,
            CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN TRY_CAST(s AS BIGINT) END AS item,
            CASE WHEN line IS NULL THEN 'null'
@@ -14,7 +14,7 @@ judged AS (
     FROM parsed
 ),
 items AS (
-    SELECT batch_id, line_no, item FROM judged WHERE reason IS NULL
+    SELECT batch_id, line_no, item FROM classified WHERE reason IS NULL
 ),
 vals AS (
     SELECT item, count(*) AS n FROM items GROUP BY item

@@ -14,7 +14,7 @@ parsed AS (
            sv, len(f) AS nf
     FROM fields
 ),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN sv = '' THEN 'blank'
                    WHEN nf < 2 THEN 'too_few_fields'
                    WHEN src IS NULL OR dst IS NULL THEN 'bad_number' END AS reason
@@ -22,7 +22,7 @@ judged AS (
 ),
 dsimple AS (
     SELECT DISTINCT dataset, least(src, dst) AS u, greatest(src, dst) AS v
-    FROM judged WHERE reason IS NULL AND src <> dst
+    FROM classified WHERE reason IS NULL AND src <> dst
 ),
 dtri AS (
     SELECT e1.dataset, e1.u AS x, e1.v AS y, e2.v AS z
@@ -31,7 +31,7 @@ dtri AS (
     JOIN dsimple e3 ON e3.dataset = e1.dataset AND e3.u = e1.u AND e3.v = e2.v
 ),
 datasets AS (
-    SELECT dataset, count(*) AS n_edges FROM judged WHERE reason IS NULL GROUP BY dataset
+    SELECT dataset, count(*) AS n_edges FROM classified WHERE reason IS NULL GROUP BY dataset
 ),
 hr AS (
     SELECT row_id, a, b, c, d FROM hash_rows WHERE row_id < 5

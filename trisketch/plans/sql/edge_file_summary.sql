@@ -14,7 +14,7 @@ parsed AS (
            sv, len(f) AS nf
     FROM fields
 ),
-judged AS (
+classified AS (
     SELECT *, CASE WHEN sv = '' THEN 'blank'
                    WHEN nf < 2 THEN 'too_few_fields'
                    WHEN src IS NULL OR dst IS NULL THEN 'bad_number' END AS reason
@@ -26,4 +26,4 @@ SELECT path, any_value(dataset) AS dataset,
        CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS n_edges,
        CAST(count(*) FILTER (WHERE reason IS NULL AND src = dst) AS BIGINT) AS n_self_loops,
        CAST(count(DISTINCT CASE WHEN reason IS NULL AND src <> dst THEN (least(src, dst), greatest(src, dst)) END) AS BIGINT) AS n_simple
-FROM judged GROUP BY path
+FROM classified GROUP BY path
