@@ -76,3 +76,11 @@ def test_stream_lines_items_and_reasons(spark):
         10: "out_of_range",
         12: "not_integer",
     }
+
+
+def test_line_feed_is_not_edge_padding_but_is_stream_padding(spark):
+    edges = _edge_lines(spark, ["1,2\n", "3,4\r"])
+    assert {r.line_no for r in well_formed_edges(edges).collect()} == {2}
+    assert {r.line_no: r.reason for r in malformed_edge_lines(edges).collect()} == {1: "bad_number"}
+    lines = spark.createDataFrame([(1, 0, "5\n"), (1, 1, "6\r\n")], "batch_id bigint, line_no int, line string")
+    assert sorted(r.item for r in stream_items(lines).collect()) == [5, 6]
