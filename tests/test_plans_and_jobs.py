@@ -84,7 +84,9 @@ def test_edge_file_ingest_rerun_replaces_output(spark, data_dir, scratch_dir):
     first = gq.edge_file_ingest(spark, base, out_dir=scratch_dir).count()
     second = gq.edge_file_ingest(spark, base, out_dir=scratch_dir).count()
     assert first == second > 0
-    quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine"))
+    from trisketch.streaming.storage import read_latest_run
+
+    quarantine = read_latest_run(spark, os.path.join(scratch_dir, "quarantine"))
     lines = spark.read.parquet(os.path.join(base, "edge_lines.parquet"))
     assert quarantine.count() == ef.malformed_edge_lines(lines).count()
     assert first + quarantine.count() == lines.count()

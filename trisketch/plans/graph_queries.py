@@ -21,7 +21,7 @@ from trisketch.operators.common import materialize
 from trisketch.plans import triangle_jobs as tj
 from trisketch.sources import edge_files as ef
 from trisketch.sources.tables import read_table
-from trisketch.streaming.storage import job_folder
+from trisketch.streaming.storage import job_folder, read_run, write_run
 
 
 def _edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,15 +62,15 @@ def edge_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def edge_file_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every well-formed edge partitioned by dataset, and malformed lines in a quarantine.
 
-    A rerun overwrites the job's own output folders, so the stored rows never
-    double.
+    Each run lands in its own ``run`` partition and the stored table of the
+    run is returned, so running again never leaves a second copy of a row.
     """
     out = out_dir or job_folder(spark, "edge_file_ingest", os.path.abspath(base_dir))
     lines = _lines(spark, base_dir)
     edges_path = os.path.join(out, "edges")
-    ef.well_formed_edges(lines).write.mode("overwrite").partitionBy("dataset").parquet(edges_path)
-    ef.malformed_edge_lines(lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(edges_path).select("dataset", "path", "line_no", "src", "dst")
+    run_id = write_run(ef.well_formed_edges(lines), edges_path, ("dataset",))
+    write_run(ef.malformed_edge_lines(lines), os.path.join(out, "quarantine"))
+    return read_run(spark, edges_path, run_id).select("dataset", "path", "line_no", "src", "dst")
 
 
 def triangle_count_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,8 +189,7 @@ def triangle_estimate_job(
     rows = _rows(spark, base_dir, repeats)
     report = tj.triangle_estimate_job(_edges(spark, base_dir), rows, colors, seed)
     out = out_dir or job_folder(spark, "triangle_estimate_job", os.path.abspath(base_dir), colors, repeats, seed)
-    report.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return read_run(spark, out, write_run(report, out))
 
 
 def exact_triangle_job(
@@ -209,8 +208,7 @@ def exact_triangle_job(
     rows = _rows(spark, base_dir, repeats)
     report = tj.exact_triangle_job(_edges(spark, base_dir), rows, colors, flags)
     out = out_dir or job_folder(spark, "exact_triangle_job", os.path.abspath(base_dir), colors, repeats, flags)
-    report.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return read_run(spark, out, write_run(report, out))
 
 
 def triangle_estimate_sweep(
