@@ -97,7 +97,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     parents = linked.where("up IS NOT NULL").select("tree_id", F.col("up").alias("message_id")).distinct()
     leaves = rounds[-1].join(parents, ["tree_id", "message_id"], "left_anti").withColumn("path_score", F.col("total") / F.col("length"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("length"), "message_id")
-    chosen = (
+    chosen = work.store(
         leaves.withColumn("path_rank", F.row_number().over(order))
         .where(F.col("path_rank") <= paths_per_tree)
         .select("tree_id", "path_rank", F.col("message_id").alias("leaf_id"), "path_score", "message_id", (F.col("length") - 1).alias("depth"))
@@ -107,7 +107,7 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         above = chosen.join(step, ["tree_id", "message_id"]).select(
             "tree_id", "path_rank", "leaf_id", "path_score", F.col("up").alias("message_id"), (F.col("depth") - F.lit(2**distance)).alias("depth")
         )
-        chosen = chosen.unionByName(above)
+        chosen = work.store(chosen.unionByName(above))
     texts = nodes.select("tree_id", "message_id", "role", "text")
     return chosen.join(texts, ["tree_id", "message_id"]).drop("message_id")
 

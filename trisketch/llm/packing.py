@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from trisketch.llm.storage import Workspace
 
@@ -25,34 +26,52 @@ PIECES = (
 OPEN_WINDOWS = 32
 #: Leftover windows of so many partitions are merged by one task.
 FAN_IN = 16
-#: Distinct words whose ids a task remembers; more only cost time.
-KNOWN_WORDS = 300_000
-_WORD = re.compile(r"[^ \t\n\v\f\r]+")
-
-
-class WordTokenizer:
-    """Token ids of texts, each distinct word being encoded once.
-
-    Holds for tokenizers that never join text across white space: the ids of a
-    text are then those of its words, one after another.
+#: Distinct word parts whose ids a Python worker remembers.
+KNOWN_PARTS = 400_000
+_SPACE, _LATIN = " \\t\\n\\v\\f\\r", "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_WORD = re.compile(f"[^{_SPACE}]+")
+_PART = re.compile(f"[^{_SPACE}{_LATIN}]*[{_LATIN}]+|[^{_SPACE}{_LATIN}]+")
+#: Characters that may combine with the one before or change with it in lower case.
+_JOINING = re.compile("[^\\x00-\u024f\u2010-\u203a\u20ac]")
+
+
+class PartTokenizer:
+    """Token ids of texts, each distinct part of a word being encoded once.
+
+    Holds for tokenizers that ignore case, drop white space and end a token
+    where a run of letters ends: the ids of a text are then those of its
+    parts, one after another. Texts with characters beyond Latin letters are
+    split at white space only.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        # A part of Latin letters in lower case is a single run already, so only the merges are left to do.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        words = _WORD.findall(text)
+        latin = not ("<|" in text or _JOINING.search(text))
+        parts = _PART.findall(text.lower()) if latin else _WORD.findall(text)
         try:
-            return b"".join(map(self.known.__getitem__, words))
+            return b"".join(map(self.known.__getitem__, parts))
         except KeyError:
-            if len(self.known) > KNOWN_WORDS:
+            if len(self.known) > KNOWN_PARTS:
                 self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
-            return b"".join(map(self.known.__getitem__, words))
+            new = {p for p in parts if p not in self.known}
+            letters = [p for p in new if latin and p.isalpha()]
+            for tokenizer, some in ((self.merges, letters), (self.tokenizer, list(new.difference(letters)))):
+                for part, coded in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                    self.known[part] = array("I", coded.ids).tobytes()
+            return b"".join(map(self.known.__getitem__, parts))
+
+
+@lru_cache(maxsize=1)
+def part_tokenizer(path: str) -> PartTokenizer:
+    """The tokenizer of this Python worker, kept with its known parts for later tasks."""
+    return PartTokenizer(path)
 
 
 class Packer:
@@ -113,19 +132,19 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096)
         return pa.RecordBatch.from_pylist([p | {"part": part, "closed": closed} for p in pieces], schema)
 
     def tokenise_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = part_tokenizer(tokenizer_path), array("I", [end_id]).tobytes()
         part = TaskContext.get().partitionId()
         packer = Packer(window, OPEN_WINDOWS, part << 32)
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             done: list[dict] = []
             held = 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = tokenizer.encode(text.as_py() or "") + end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                ids = tokenizer.encode(text or "") + end
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     chunk = ids[4 * start : 4 * (start + window)]
                     done += packer.place(
-                        {"doc_id": doc_id.as_py(), "start": start, "length": len(chunk) // 4, "doc_tokens": total, "token_ids": chunk}
+                        {"doc_id": doc_id, "start": start, "length": len(chunk) // 4, "doc_tokens": total, "token_ids": chunk}
                     )
                     held += len(chunk)
                 if held > 1 << 22:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm import decontamination, packing, sharding
+from trisketch.llm import decontamination, neighbours, packing, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +50,25 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     order = [F.col("text_hash"), F.col("doc_id")]
     shards = sharding.shard_by_bytes(docs, F.col("size"), order, shards=16, group_by=F.col("text_hash"))
     return shards.drop("text_hash").withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def toxicity_weights(spark: SparkSession, folder: str, fold: Column | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A model learnt from the labelled documents, or only from those with ``fold``."""
+    labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    sample = toxicity.sample_labels(labels if fold is None else labels.where(fold))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.train(docs.join(F.broadcast(sample), "doc_id"))  # at most TRAINING_DOCS labels
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that a quarter of the documents is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    weights = toxicity_weights(spark, folder, ~held_out)
+    scored = toxicity.score(table(spark, folder, "documents"), weights, ["doc_id"])
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every 20th vector."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, 20)
