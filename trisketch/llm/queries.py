@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm import decontamination, neighbours, packing, sharding, toxicity
+from trisketch.llm import decontamination, jaccard_join, neighbours, packing, sharding, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors of largest inner product for every 20th vector."""
     vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return jaccard_join.near_duplicates(table(spark, folder, "documents"))
