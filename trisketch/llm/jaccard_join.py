@@ -23,6 +23,8 @@ COUNTER_BITS = 18
 BUCKET_ENTRIES = 500_000
 #: Points of a leaf and children of a node of the tree.
 NODE = 16
+#: Rare shingles that linked documents share at least, if they have so many.
+SHARED = 4
 #: Rounds that compare every member of a group with one of them.
 STAR_ROUNDS = 3
 
@@ -62,16 +64,18 @@ def set_keys(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def rare_shingles(found: np.ndarray, owners: np.ndarray, sizes: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    """Places of the shingles of which two linked documents must share one.
+    """Places of the shingles of which two linked documents must share some.
 
     With all shingles in one global order, rare ones first, documents that
-    link share one of the first n - ceil(0.8 n) + 1 of each.
+    link share ``SHARED`` of the first n - ceil(0.8 n) + ``SHARED`` of each
+    (small sets: as many as they must have in common).
     """
     common = counters[found >> np.uint64(64 - COUNTER_BITS)]
     order = np.argsort(common, kind="stable")
     order = order[np.argsort(owners[order].astype(_small(len(sizes))), kind="stable")]
     starts = np.cumsum(sizes) - sizes
-    kept = np.arange(len(found)) - starts[owners] < (sizes - -(-8 * sizes // 10) + 1)[owners]
+    overlap = -(-8 * sizes // 10)
+    kept = np.arange(len(found)) - starts[owners] < (sizes - overlap + np.minimum(SHARED, overlap))[owners]
     return order[kept]
 
 
@@ -137,7 +141,7 @@ def shingle_table(docs: DataFrame, work: Workspace) -> tuple[DataFrame, np.ndarr
 
 
 def shared_shingle_groups(docs: DataFrame, counts: np.ndarray, buckets: int, work: Workspace) -> DataFrame:
-    """``block, set_key``: the sets that hold the same rare shingle, each distinct group of sets once."""
+    """``block, set_key, shared``: the sets that hold the same rare shingles, and how many those are."""
     # Logarithms in 16 bits keep the order good enough and fast to sort by.
     shared = docs.sparkSession.sparkContext.broadcast((np.log2(counts + 1.0) * 1024).astype(np.uint16))
 
@@ -171,20 +175,28 @@ def shared_shingle_groups(docs: DataFrame, counts: np.ndarray, buckets: int, wor
         starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
         sizes = np.diff(np.append(starts, len(shingles)))
         blocks = set_keys(keys, sizes)  # groups of the same sets are one
-        kept = np.zeros(len(sizes), bool)
-        kept[np.unique(blocks, return_index=True)[1]] = True
-        kept &= sizes > 1
-        inside = np.repeat(kept, sizes)
-        return pd.DataFrame({"block": np.repeat(blocks, sizes)[inside], "set_key": keys[inside].view(np.int64)})
+        _, once, times = np.unique(blocks, return_index=True, return_counts=True)
+        shared = np.zeros(len(sizes), np.int64)
+        shared[once] = times
+        inside = np.repeat((shared > 0) & (sizes > 1), sizes)
+        return pd.DataFrame({"block": np.repeat(blocks, sizes)[inside], "set_key": keys[inside].view(np.int64), "shared": np.repeat(shared, sizes)[inside]})
 
     dealt = docs.select("text").mapInArrow(deal, "bucket long, entries binary")
-    return work.store(dealt.groupBy("bucket").applyInPandas(match, "block long, set_key long").distinct())
+    return work.store(dealt.groupBy("bucket").applyInPandas(match, "block long, set_key long, shared long"))
 
 
-def sets_with_points(docs: DataFrame, table: DataFrame, members: DataFrame, work: Workspace) -> DataFrame:
-    """``set_key, n, shingles, counts`` of every set that is a member of a group."""
-    wanted = members.select("set_key").distinct()
-    chosen = table.join(wanted, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+def linkable_sets(table: DataFrame, members: DataFrame) -> DataFrame:
+    """``set_key, doc_id``: sets that share enough rare shingles for a link, and a document that has each."""
+    shared = members.groupBy("set_key").agg(F.sum("shared").alias("shared"))
+    least = F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * 0.64))  # the other set may be smaller by a fifth
+    return table.join(shared, "set_key").where(F.col("shared") >= least).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+
+
+def sets_with_points(docs: DataFrame, chosen: DataFrame, work: Workspace) -> DataFrame:
+    """``set_key, n, shingles, counts`` of the texts of the ``chosen`` documents.
+
+    A document stored more than once may give several rows.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
@@ -192,20 +204,27 @@ def sets_with_points(docs: DataFrame, table: DataFrame, members: DataFrame, work
             sizes = np.bincount(owners, minlength=rows.num_rows)
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(found.view(np.int64)))
             points = np.bincount(owners * GROUPS + (found % np.uint64(GROUPS)).astype(np.int64), minlength=rows.num_rows * GROUPS)
-            points = [x.tobytes() for x in points.astype("<i4").reshape(-1, GROUPS)]
-            yield pa.RecordBatch.from_arrays([pa.array(set_keys(found, sizes)), pa.array(sizes), lists, pa.array(points, pa.binary())], ["set_key", "n", "shingles", "counts"])
+            counts = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1) * GROUPS, pa.int32()), pa.array(points, pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(set_keys(found, sizes)), pa.array(sizes), lists, counts], ["set_key", "n", "shingles", "counts"])
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text")
-    return work.store(texts.mapInArrow(build, "set_key long, n long, shingles array<long>, counts binary").dropDuplicates(["set_key"]))
+    texts = docs.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id").select("text")
+    return work.store(texts.mapInArrow(build, "set_key long, n long, shingles array<long>, counts array<int>"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of sets whose Jaccard similarity is 0.8 or more."""
-    left = sets.select(F.col("set_key").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
-    near = (F.col("n_a") * 10 >= F.col("n_b") * 8) & (F.col("n_b") * 10 >= F.col("n_a") * 8)
-    shared = F.size(F.array_intersect("s_a", "s_b"))
-    return pairs.join(left, "a").join(right, "b").where(near & (shared * 9 >= (F.col("n_a") + F.col("n_b")) * 4)).select("a", "b")
+    """The ``pairs`` (``a``, ``b``) of sets whose Jaccard similarity is 0.8 or more.
+
+    The bound by counts comes first, so that few shingles are moved.
+    """
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("set_key").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    needed = (F.col("n_a") + F.col("n_b")) * 4
+    bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    near = pairs.join(side("a", "n", "counts"), "a").join(side("b", "n", "counts"), "b").where(bound * 9 >= needed).select("a", "b", needed.alias("needed"))
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(shared * 9 >= F.col("needed")).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -228,9 +247,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     work = Workspace(docs.sparkSession)
     table, counts = shingle_table(docs, work)
     members = shared_shingle_groups(docs, counts, int(counts.sum()) // 5 // BUCKET_ENTRIES + 1, work)
-    sets = sets_with_points(docs, table, members, work)
+    chosen = work.store(linkable_sets(table, members))
+    members = work.store(members.select("block", "set_key").distinct().join(chosen, "set_key", "left_semi"))
+    sets = sets_with_points(docs, chosen, work)
     links = docs.sparkSession.createDataFrame([], "a long, b long")
-    parts = sets.select("set_key", F.col("set_key").alias("component"))
+    parts = chosen.select("set_key", F.col("set_key").alias("component"))
     for turn in range(STAR_ROUNDS):
         placed = members.join(parts, "set_key")
         centre = placed.groupBy("block").agg(
@@ -238,12 +259,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         )
         pairs = placed.join(centre.where("parts > 1"), "block").where("component <> c.component").select(F.col("set_key").alias("a"), F.col("c.set_key").alias("b"))
         links = work.store(links.unionByName(verified(pairs.distinct(), sets)))
-        parts = _parts(sets, links, work)
+        parts = _parts(chosen, links, work)
 
     def search(bucket: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, block in bucket.groupby("block", sort=False):
-            points = np.frombuffer(b"".join(block["counts"]), "<i4").reshape(-1, GROUPS)
+            points = np.stack(block["counts"])
             sizes, keys, part = (block[c].to_numpy() for c in ("n", "set_key", "component"))
             tree = CountTree(points, sizes)
             for at in range(0, len(keys), 1024):
@@ -258,7 +279,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = left.count() // 50_000 + 1
     points = left.join(sets.select("set_key", "n", "counts"), "set_key").withColumn("bucket", F.pmod("block", F.lit(buckets)))
     pairs = points.groupBy("bucket").applyInPandas(search, "a long, b long").distinct()
-    parts = _parts(sets, work.store(links.unionByName(verified(pairs, sets))), work)
+    parts = _parts(chosen, work.store(links.unionByName(verified(pairs, sets))), work)
 
     known = table.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     grouped = known.join(parts, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
