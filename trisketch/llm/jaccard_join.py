@@ -16,7 +16,7 @@ from trisketch.llm.text_hashing import combine, mix, text_blocks, word_hashes
 
 SHINGLE = 5
 #: Shingles are hashed into this many groups; a document's counts are its point in the tree.
-GROUPS = 64
+GROUPS = 256
 #: Counters that tell common shingles from rare ones.
 COUNTER_BITS = 18
 #: Entries that one task compares when it looks for shared shingles.
