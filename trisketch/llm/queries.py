@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm import decontamination, jaccard_join, neighbours, packing, sharding, suffix_dedup, toxicity
+from trisketch.llm import decontamination, jaccard_join, language_model, neighbours, packing, sharding, suffix_dedup, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +89,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model that a seventh of the documents is held out from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = language_model.score_corpus(table(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
