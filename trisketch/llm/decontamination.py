@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.llm.storage import free_names
+
 #: A word is a run of digits, letters a-z (either case) and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -59,6 +61,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
         )
         return F.when(F.size("words") >= width, hashed).otherwise(F.array().cast("array<struct<at:int,width:int,hash:bigint>>"))
 
+    own_text, found_spans, found_items = free_names(docs, "own_text", "found_spans", "found_items")
     key = [F.col("doc_id").alias("hit_id"), F.xxhash64("text").alias("hit_text")]
     words = docs.select(*key, words_of(F.col("text")).alias("words"))
     all_hashes = F.concat(*map(hashes, widths)) if widths else hashes(n)
@@ -67,18 +70,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
         .join(windows, (F.col("own.hash") == F.col("hash")) & (F.slice("words", F.col("own.at"), F.col("own.width")) == F.col("window")))
         .groupBy("hit_id", "hit_text")
         .agg(
-            F.sort_array(F.collect_set(F.struct((F.col("own.at") - 1).alias("at"), F.col("own.width").alias("width")))).alias("found_spans"),
-            F.array_distinct(F.flatten(F.collect_set("items"))).alias("found_items"),
+            F.sort_array(F.collect_set(F.struct((F.col("own.at") - 1).alias("at"), F.col("own.width").alias("width")))).alias(found_spans),
+            F.array_distinct(F.flatten(F.collect_set("items"))).alias(found_items),
         )
     )
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "hit_spans", "items")]
-    marked = docs.select(*[F.col(f"`{c}`") for c in kept], F.size(words_of(F.col("text"))).cast("long").alias("n_words"), key[1].alias("own_text"))
-    same = marked["doc_id"].eqNullSafe(found["hit_id"]) & (marked["own_text"] == found["hit_text"])
+    marked = docs.select(*[F.col(f"`{c}`") for c in kept], F.size(words_of(F.col("text"))).cast("long").alias("n_words"), key[1].alias(own_text))
+    same = marked["doc_id"].eqNullSafe(found["hit_id"]) & (marked[own_text] == found["hit_text"])
     return marked.join(found, same, "left").select(
         *[marked[f"`{c}`"] for c in kept],
         "n_words",
-        F.coalesce("found_spans", F.array().cast("array<struct<at:int,width:int>>")).alias("hit_spans"),
-        F.coalesce("found_items", F.array().cast(found.schema["found_items"].dataType)).alias("items"),
+        F.coalesce(found_spans, F.array().cast("array<struct<at:int,width:int>>")).alias("hit_spans"),
+        F.coalesce(found_items, F.array().cast(found.schema[found_items].dataType)).alias("items"),
     )
 
 

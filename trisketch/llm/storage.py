@@ -63,3 +63,14 @@ def unpack(df: DataFrame, row: str, **added: F.Column) -> DataFrame:
     taken = {c.lower() for c in added}
     fields = [f.name for f in df.schema[row].dataType.fields if f.name.lower() not in taken]
     return df.select(*[df[row].getField(f).alias(f) for f in fields], *[c.alias(n) for n, c in added.items()])
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        found.append(name)
+    return found

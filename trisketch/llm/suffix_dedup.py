@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.storage import Workspace
+from trisketch.llm.storage import Workspace, free_names
 from trisketch.llm.text_hashing import mix, prefix_hashes, stretch_hashes, text_blocks
 
 #: Bytes of a passage that counts as repeated.
@@ -233,16 +233,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     document stored more than once and get the same result.
     """
     work = Workspace(docs.sparkSession)
-    key = {"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)), "_tag": F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int")}
+    doc, tag, runs = free_names(docs, "run_doc", "run_tag", "runs")
+    key = {doc: F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)), tag: F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int")}
     keyed = docs.withColumns(key)
-    spans = repeated_spans(keyed.select(F.col("_doc").alias("doc"), F.col("_tag").alias("tag"), "text"), work)
-    grouped = spans.groupBy(F.col("doc").alias("_doc"), F.col("tag").alias("_tag")).agg(F.collect_list(F.struct("start", "count")).alias("_spans"))
+    spans = repeated_spans(keyed.select(F.col(doc).alias("doc"), F.col(tag).alias("tag"), "text"), work)
+    grouped = spans.groupBy(F.col("doc").alias(doc), F.col("tag").alias(tag)).agg(F.collect_list(F.struct("start", "count")).alias(runs))
     columns = [c for c in docs.columns if c.lower() not in ("kept", "removed")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
             kept, removed = [], []
-            for at, spans in enumerate(rows["_spans"]):
+            for at, spans in enumerate(rows[runs]):
                 text = data[offsets[at] : offsets[at + 1]]
                 change = np.zeros(len(text) + 1, np.int64)
                 if spans.is_valid:
@@ -257,4 +258,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*map(rows.column, columns), pa.array(kept, pa.binary()), pa.array(removed, spans_type)], [*columns, "kept", "removed"])
 
     schema = docs.select(*[f"`{c}`" for c in columns], F.lit(b"").alias("kept"), F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"))).alias("removed")).schema
-    return keyed.join(grouped, ["_doc", "_tag"], "left").mapInArrow(cut, schema)
+    return keyed.join(grouped, [doc, tag], "left").mapInArrow(cut, schema)
