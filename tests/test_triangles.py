@@ -165,3 +165,16 @@ def test_brute_force_on_a_dense_random_graph(spark):
     for r in triangles_by_color(simple, 3, row).collect():
         sub = [(a, b) for a, b in pairs if a is not None and b is not None and colour[a] == colour[b] == r.color]
         assert r.triangles == _brute(sub)
+
+
+def test_median_keeps_whole_numbers_beyond_double_precision(spark):
+    from trisketch.operators.triangles import median_estimate
+
+    def median(*values):
+        rows = spark.createDataFrame([(v,) for v in values], "estimate long")
+        return median_estimate(rows, "estimate").first().triangles
+
+    assert median(2**53 + 1) == 2**53 + 1
+    assert median(2**53 + 5, 0, 2**53 + 1) == 2**53 + 1
+    assert median(1, 4) == 2
+    assert median() is None

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PRIME, HashRow, color_of, edge_bucket, hash_rows_literal
@@ -228,9 +228,18 @@ def triangle_trials(
     )
 
 
+def exact_median(values: Column) -> Column:
+    """Median of whole numbers, halves rounded down, without loss above 2**53; NULL for no values."""
+    ordered = F.sort_array(F.collect_list(values))
+    n = F.size(ordered)
+    low = F.get(ordered, F.shiftright(n - 1, 1))
+    high = F.get(ordered, F.shiftright(n, 1))
+    return low + F.shiftright(high - low, 1)
+
+
 def median_estimate(trials: DataFrame, column: str = "estimate") -> DataFrame:
     """``(triangles)``: exact median of the trial estimates, truncated toward zero.
 
     For an even number of trials the middle two are averaged before truncation.
     """
-    return trials.agg(F.median(column).cast("bigint").alias("triangles"))
+    return trials.agg(exact_median(F.col(column)).cast("bigint").alias("triangles"))
