@@ -8,6 +8,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from trisketch.functions.hashing import HashRow
 from trisketch.operators import batches as bt
@@ -17,6 +18,7 @@ from trisketch.plans import stream_reports as sr
 from trisketch.plans.stream_tables import line_tables
 from trisketch.sources.item_stream import stream_items
 from trisketch.streaming import jobs as sj
+from trisketch.streaming import storage
 
 ROWS = (
     HashRow(0, 1237, 4001, 2741, 811),
@@ -153,3 +155,67 @@ def test_text_stream_batches_are_micro_batches(spark, scratch_dir):
     assert sorted((r.item, r.freq) for r in counts.collect()) == [(1, 1), (2, 2), (5, 2), (7, 1)]
     report = sr.stream_report(sj.read_batch_sizes(spark, out), counts, ROWS, 3, 8, 0, 100, 5).collect()[0]
     assert (report.n_items, report.n_in_range, report.f2) == (8, 6, 10.0)
+
+
+@pytest.mark.parametrize("restart", [False, True])
+def test_lines_that_land_very_late_count_once_in_every_job(spark, scratch_dir, monkeypatch, restart):
+    monkeypatch.setattr(storage, "FOLD_EVERY", 2)
+    src = os.path.join(scratch_dir, "source")
+    out = os.path.join(scratch_dir, "out")
+    os.makedirs(src)
+    spec = sk.SketchSpec(8191, ROWS)
+    one = sj.Trigger(max_files_per_trigger=1)
+
+    def run():
+        sj.item_stream_job(spark, src, out, one)
+        sj.stream_ingest_job(spark, src, out, one)
+        sj.histogram_upsert_job(spark, src, out, 5, 200, one)
+        sj.sketch_upsert_job(spark, src, out, spec, 5, 200, one)
+        return sj.stream_sketch_job(spark, src, os.path.join(out, "report"), ROWS, 3, 8, 5, 200, 100, one).collect()[0]
+
+    # Made-up lines. Batch 50000 lands 83 minutes after batch 0; batch 1 and a copy of batch 0 are read after it.
+    _write(spark, src, "a", _batch_rows(0, ["7", "8"]))
+    _write(spark, src, "b", _batch_rows(50000, ["7", "x"]))
+    if restart:
+        run()
+    _write(spark, src, "c", _batch_rows(1, ["7", "9", "300"]))
+    _write(spark, src, "d", _batch_rows(0, ["7", "8"]))
+    report = run()
+    assert sorted(map(tuple, sj.read_items(spark, out).collect())) == [(0, 0, 7), (0, 1, 8), (1, 0, 7), (1, 1, 9), (1, 2, 300), (50000, 0, 7)]
+    assert sorted(map(tuple, sj.read_batch_sizes(spark, out).collect())) == [(0, 2), (1, 3), (50000, 2)]
+    assert sorted(map(tuple, sj.read_batch_counts(spark, out).collect())) == [(0, 7, 1), (0, 8, 1), (1, 7, 1), (1, 9, 1), (1, 300, 1), (50000, 7, 1)]
+    assert sorted(map(tuple, sj.read_histogram(spark, out).collect())) == [(7, 3), (8, 1), (9, 1)]
+    assert sorted(abs(r.counter) for r in sj.read_sketch(spark, out).collect()) == [1] * 6 + [3] * 3
+    assert (report.n_items, report.n_in_range, report.f2) == (7, 5, 11.0)
+
+
+def test_live_run_ends_at_its_threshold_and_then_reports(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "source")
+    os.makedirs(src)
+    for b in range(4):
+        _write(spark, src, f"f{b}", _batch_rows(b, ["7", "8"]))
+    live = sj.Trigger(available_now=False, max_files_per_trigger=1)
+    got = sj.stream_sketch_job(spark, src, os.path.join(scratch_dir, "out"), ROWS, 3, 8, 5, 200, 3, live).collect()[0]
+    assert (got.n_items, got.n_in_range, got.f2) == (4, 4, 8.0)
+
+
+def test_rewritten_input_starts_afresh_and_new_files_resume(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "source")
+    os.makedirs(src)
+    state = os.path.join(scratch_dir, "state")
+    _write(spark, src, "a", _batch_rows(0, ["7"]))
+    first = storage.input_folder(spark, state, src)
+    _write(spark, src, "b", _batch_rows(1, ["8"]))
+    assert storage.input_folder(spark, state, src) == first
+    _write(spark, src, "a", _batch_rows(0, ["9", "9"]))
+    second = storage.input_folder(spark, state, src)
+    assert second != first
+    assert storage.input_folder(spark, state, src) == second
+
+
+def test_unreadable_stored_table_is_an_error(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "items", "epoch=0"))
+    with open(os.path.join(scratch_dir, "items", "epoch=0", "part-0.parquet"), "w") as fh:
+        fh.write("deliberately not a Parquet file")
+    with pytest.raises(Exception):
+        sj.read_items(spark, scratch_dir).collect()

@@ -10,8 +10,6 @@ recounting.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +23,14 @@ from trisketch.plans.stream_tables import line_tables
 from trisketch.sources import item_stream as its
 from trisketch.sources.tables import read_table, table_path
 from trisketch.streaming import jobs as sj
-from trisketch.streaming.storage import job_folder
+from trisketch.streaming.storage import input_folder, job_folder
 
 LEFT, RIGHT = 5, 200
 DEPTH, WIDTH = 5, 64
 THRESHOLD = 10_000_000
 TOP_K = 10
 # Version of the streaming plans' state layout; a new version starts from a fresh checkpoint folder.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +60,8 @@ def _sketch(spark: SparkSession, base_dir: str, spec: sk.SketchSpec, left: int =
 
 
 def _folder(spark: SparkSession, job: str, base_dir: str, *params) -> str:
-    return job_folder(spark, job, STATE_VERSION, os.path.abspath(base_dir), *params)
+    folder = job_folder(spark, job, STATE_VERSION, base_dir.rstrip("/"), *params)
+    return input_folder(spark, folder, table_path(base_dir, "stream_lines"))
 
 
 # --- lines, batches and quarantine ----------------------------------------------
@@ -241,7 +240,7 @@ def sketch_accuracy_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_item_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Items of the stored stream read with ``readStream``, stored by an exactly-once file sink."""
+    """Items of the stored stream read with ``readStream``, each line stored once."""
     out = _folder(spark, "read_item_stream", base_dir)
     sj.item_stream_job(spark, table_path(base_dir, "stream_lines"), out)
     return sj.read_items(spark, out)

@@ -14,7 +14,6 @@ from trisketch.sources.item_stream import (
     distinct_lines,
     malformed_stream_lines,
     parse_stream_lines,
-    read_item_stream,
     stream_items,
     stream_source,
 )
@@ -31,7 +30,6 @@ __all__ = [
     "distinct_lines",
     "malformed_stream_lines",
     "parse_stream_lines",
-    "read_item_stream",
     "stream_items",
     "stream_source",
 ]

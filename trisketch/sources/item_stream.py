@@ -91,22 +91,3 @@ def stream_source(
     if name.endswith(".parquet"):
         return reader.option("basePath", folder).parquet(os.path.join(folder, name[:-1] + "[" + name[-1] + "]"))
     return reader.parquet(path)
-
-
-def read_item_stream(
-    stream_lines: DataFrame,
-    watermark: str = "1 hour",
-) -> DataFrame:
-    """Streaming ``(batch_id, line_no, item)`` from a stream of stored lines.
-
-    Copies of a line are dropped with ``dropDuplicatesWithinWatermark`` on the
-    line key, watermarked on ``landed_at`` (copies are identical, so they share
-    it); state for a key is released once the watermark passes, keeping the
-    state store bounded for an endless stream.
-    """
-    deduped = stream_lines.withWatermark("landed_at", watermark).dropDuplicatesWithinWatermark(LINE_KEY)
-    return (
-        parse_stream_lines(deduped)
-        .where(F.col("reason").isNull())
-        .select("batch_id", "line_no", "item")
-    )

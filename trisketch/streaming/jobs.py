@@ -4,14 +4,13 @@ Each job reads its source with ``readStream`` (Parquet files, a folder or a
 single file), keeps its progress in a checkpoint folder, and writes results
 that are safe to replay:
 
-* copies of a line (same ``(batch_id, line_no)``) are dropped by
-  ``dropDuplicatesWithinWatermark`` watermarked on ``landed_at``, so state is
-  released once the watermark passes and a replayed delivery counts once;
+* a line counts once, by its ``(batch_id, line_no)``: each micro-batch drops
+  the lines whose keys an earlier one stored, however late they arrive;
 * ``foreachBatch`` sinks write each micro-batch as its own ``epoch``
   partition with dynamic overwrite, so Spark's retry of a micro-batch
   rewrites the same files instead of appending;
-* running tables (histogram, sketch) are stateful aggregates in complete
-  mode, written as one snapshot per epoch; readers take the newest.
+* running tables (histogram, sketch) are stored as increments, which are
+  folded into a total from time to time.
 
 A restart with the same checkpoint resumes after the last committed
 micro-batch: nothing is lost and nothing is counted twice.
@@ -20,7 +19,8 @@ micro-batch: nothing is lost and nothing is counted twice.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +32,7 @@ from trisketch.operators.frequency import range_filter
 from trisketch.operators.sketch import SketchSpec, count_sketch
 from trisketch.plans.stream_reports import stream_report
 from trisketch.sources.item_stream import LINE_KEY, parse_stream_lines, stream_source
-from trisketch.streaming.storage import path_exists, read_epochs, read_latest, write_epoch
-
-DEFAULT_WATERMARK = "1 hour"
+from trisketch.streaming.storage import read_epochs, read_running, unseen_lines, write_epoch, write_increment, write_keys
 
 SIZES_SCHEMA = "batch_id bigint, n_items bigint"
 COUNTS_SCHEMA = "batch_id bigint, item bigint, freq bigint"
@@ -62,21 +60,51 @@ def _source_schema(spark: SparkSession, path: str):
     return spark.read.parquet(path).schema
 
 
-def _lines_stream(spark: SparkSession, path: str, trigger: Trigger, watermark: str) -> DataFrame:
-    raw = stream_source(spark, path, _source_schema(spark, path), trigger.max_files_per_trigger)
-    deduped = raw.withWatermark("landed_at", watermark).dropDuplicatesWithinWatermark(LINE_KEY)
-    return parse_stream_lines(deduped)
+class ThresholdReached(Exception):
+    """Ends a live run before it takes a micro-batch that can no longer count."""
 
 
-def _run(query, trigger: Trigger):
+def _run(query, trigger: Trigger, reached: threading.Event | None = None):
+    """Wait for a run that drains its source, or for a live one that ends once ``reached`` is set."""
     if trigger.available_now:
         query.awaitTermination()
-        query_exc = query.exception()
-        if query_exc is not None:
-            raise query_exc
+    elif reached is not None:
+        while query.isActive and not reached.wait(0.2):
+            pass
+        if reached.is_set():
+            query.stop()
+        else:
+            query.awaitTermination()  # raises what ended it
     return query
 
 
+def _run_lines(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    name: str,
+    trigger: Trigger,
+    write: Callable[[DataFrame, int], None],
+    reached: threading.Event | None = None,
+):
+    """Give ``write`` the parsed lines of each micro-batch that no earlier one held."""
+    raw = stream_source(spark, source, _source_schema(spark, source), trigger.max_files_per_trigger)
+    keys = os.path.join(out_dir, "keys", name)
+
+    def handle(df: DataFrame, epoch_id: int) -> None:
+        if reached is not None and reached.is_set():
+            raise ThresholdReached
+        parsed = parse_stream_lines(unseen_lines(df.select(*LINE_KEY, "line"), keys, epoch_id)).persist()
+        try:
+            write_keys(parsed, keys, epoch_id)
+            write(parsed, epoch_id)
+        finally:
+            parsed.unpersist()
+
+    writer = raw.writeStream.foreachBatch(handle).option("checkpointLocation", _ckpt(out_dir, name))
+    return _run(trigger.apply(writer).start(), trigger, reached)
+
+
 def _ckpt(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, "_checkpoints", name)
 
@@ -84,33 +112,18 @@ def _ckpt(out_dir: str, name: str) -> str:
 # --- items -----------------------------------------------------------------
 
 
-def item_stream_job(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    trigger: Trigger = Trigger(),
-    watermark: str = DEFAULT_WATERMARK,
-):
-    """Parse a stored line stream into ``items/`` ``(batch_id, line_no, item)`` with an exactly-once file sink."""
-    items = (
-        _lines_stream(spark, source, trigger, watermark)
-        .where(F.col("reason").isNull())
-        .select("batch_id", "line_no", "item")
-    )
-    writer = (
-        items.writeStream.format("parquet")
-        .option("path", os.path.join(out_dir, "items"))
-        .option("checkpointLocation", _ckpt(out_dir, "items"))
-        .outputMode("append")
-    )
-    return _run(trigger.apply(writer).start(), trigger)
+def item_stream_job(spark: SparkSession, source: str, out_dir: str, trigger: Trigger = Trigger()):
+    """Parse a stored line stream into ``items/`` ``(batch_id, line_no, item)``, each line once."""
+
+    def write(parsed: DataFrame, epoch_id: int) -> None:
+        items = parsed.where(F.col("reason").isNull()).select("batch_id", "line_no", "item")
+        write_epoch(items, os.path.join(out_dir, "items"), epoch_id)
+
+    return _run_lines(spark, source, out_dir, "items", trigger, write)
 
 
 def read_items(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = os.path.join(out_dir, "items")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], ITEMS_SCHEMA)
-    return spark.read.schema(ITEMS_SCHEMA).parquet(path)
+    return read_epochs(spark, os.path.join(out_dir, "items"), ITEMS_SCHEMA)
 
 
 # --- per-batch counts, sizes and quarantine ----------------------------------
@@ -122,12 +135,14 @@ def _write_batch_tables(
     out_dir: str,
     threshold: int | None,
     quarantine: bool,
+    reached: threading.Event | None = None,
 ) -> None:
     """Store one micro-batch: line counts per batch, item counts per batch and (optionally) the quarantine.
 
     With a threshold, item counts are kept only for batches that can still be
     admitted: earlier lines only grow as late batches arrive, so a batch with
-    at least ``threshold`` earlier lines now is never admitted later.
+    at least ``threshold`` earlier lines now is never admitted later. Once as
+    many lines are stored, ``reached`` is set.
     """
     spark = parsed.sparkSession
     parsed = parsed.persist()
@@ -141,15 +156,14 @@ def _write_batch_tables(
         )
         if threshold is not None:
             known = read_batch_sizes(spark, out_dir)
-            total = known.agg(F.coalesce(F.sum("n_items"), F.lit(0))).first()[0]
-            # While all known lines fit under the threshold every batch has fewer earlier lines, so all count.
-            if total > threshold:
-                before = prefix_sums(known, "batch_id", ["n_items"]).where(F.col("n_items_before") < F.lit(threshold))
-                counts = counts.join(before.select("batch_id"), "batch_id", "left_semi")
+            before = prefix_sums(known, "batch_id", ["n_items"]).where(F.col("n_items_before") < F.lit(threshold))
+            counts = counts.join(before.select("batch_id"), "batch_id", "left_semi")
         write_epoch(counts, os.path.join(out_dir, "counts"), epoch_id)
         if quarantine:
             bad = parsed.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "line", "reason")
             write_epoch(bad, os.path.join(out_dir, "quarantine"), epoch_id)
+        if reached is not None and (read_batch_sizes(spark, out_dir).agg(F.sum("n_items")).first()[0] or 0) >= threshold:
+            reached.set()
     finally:
         parsed.unpersist()
 
@@ -159,17 +173,23 @@ def stream_ingest_job(
     source: str,
     out_dir: str,
     trigger: Trigger = Trigger(),
-    watermark: str = DEFAULT_WATERMARK,
     threshold: int | None = None,
 ):
-    """Continuously store per-batch item counts, per-batch line counts and a quarantine of non-item lines."""
-    parsed = _lines_stream(spark, source, trigger, watermark).select(*LINE_KEY, "line", "item", "reason")
+    """Store per-batch item counts, per-batch line counts and a quarantine of non-item lines.
 
-    def handle(df: DataFrame, epoch_id: int) -> None:
-        _write_batch_tables(df, epoch_id, out_dir, threshold, quarantine=True)
+    A live run (``available_now=False``) with a ``threshold`` returns once that
+    many lines are stored; without one it goes on and its query is returned.
+    """
+    reached = _stop_event(trigger, threshold)
 
-    writer = parsed.writeStream.foreachBatch(handle).option("checkpointLocation", _ckpt(out_dir, "ingest"))
-    return _run(trigger.apply(writer).start(), trigger)
+    def write(parsed: DataFrame, epoch_id: int) -> None:
+        _write_batch_tables(parsed, epoch_id, out_dir, threshold, quarantine=True, reached=reached)
+
+    return _run_lines(spark, source, out_dir, "ingest", trigger, write, reached)
+
+
+def _stop_event(trigger: Trigger, threshold: int | None) -> threading.Event | None:
+    return None if trigger.available_now or threshold is None else threading.Event()
 
 
 def read_batch_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -229,14 +249,6 @@ def text_stream_job(
 # --- running tables -----------------------------------------------------------
 
 
-def _snapshot_sink(df: DataFrame, out_path: str, ckpt: str, trigger: Trigger):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, out_path, epoch_id)
-
-    writer = df.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", ckpt)
-    return _run(trigger.apply(writer).start(), trigger)
-
-
 def histogram_upsert_job(
     spark: SparkSession,
     source: str,
@@ -244,16 +256,19 @@ def histogram_upsert_job(
     left: int = 5,
     right: int = 200,
     trigger: Trigger = Trigger(),
-    watermark: str = DEFAULT_WATERMARK,
 ):
     """Keep ``histogram/`` – exact frequency of every in-range item – updated batch by batch."""
-    items = _lines_stream(spark, source, trigger, watermark).where(F.col("reason").isNull())
-    hist = range_filter(items, left, right).groupBy("item").agg(F.count(F.lit(1)).cast("bigint").alias("freq"))
-    return _snapshot_sink(hist, os.path.join(out_dir, "histogram"), _ckpt(out_dir, "histogram"), trigger)
+
+    def write(parsed: DataFrame, epoch_id: int) -> None:
+        items = range_filter(parsed.where(F.col("reason").isNull()), left, right)
+        added = items.groupBy("item").agg(F.count(F.lit(1)).cast("bigint").alias("freq"))
+        write_increment(added, os.path.join(out_dir, "histogram"), epoch_id, HISTOGRAM_SCHEMA, "freq")
+
+    return _run_lines(spark, source, out_dir, "histogram", trigger, write)
 
 
 def read_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, os.path.join(out_dir, "histogram"), HISTOGRAM_SCHEMA)
+    return read_running(spark, os.path.join(out_dir, "histogram"), HISTOGRAM_SCHEMA, "freq")
 
 
 def sketch_upsert_job(
@@ -264,19 +279,21 @@ def sketch_upsert_job(
     left: int = 5,
     right: int = 200,
     trigger: Trigger = Trigger(),
-    watermark: str = DEFAULT_WATERMARK,
 ):
     """Keep ``sketch/`` – the Count Sketch of in-range items – updated cell by cell.
 
-    The stateful aggregate holds at most ``D·W`` cells, whatever the stream length.
+    A micro-batch adds at most ``D·W`` cells, whatever its length.
     """
-    items = _lines_stream(spark, source, trigger, watermark).where(F.col("reason").isNull())
-    cells = count_sketch(range_filter(items, left, right), spec)
-    return _snapshot_sink(cells, os.path.join(out_dir, "sketch"), _ckpt(out_dir, "sketch"), trigger)
+
+    def write(parsed: DataFrame, epoch_id: int) -> None:
+        cells = count_sketch(range_filter(parsed.where(F.col("reason").isNull()), left, right), spec)
+        write_increment(cells, os.path.join(out_dir, "sketch"), epoch_id, SKETCH_SCHEMA, "counter")
+
+    return _run_lines(spark, source, out_dir, "sketch", trigger, write)
 
 
 def read_sketch(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, os.path.join(out_dir, "sketch"), SKETCH_SCHEMA)
+    return read_running(spark, os.path.join(out_dir, "sketch"), SKETCH_SCHEMA, "counter")
 
 
 # --- bounded report ------------------------------------------------------------
@@ -293,7 +310,6 @@ def stream_sketch_job(
     right: int = 200,
     threshold: int = 10_000_000,
     trigger: Trigger = Trigger(),
-    watermark: str = DEFAULT_WATERMARK,
     p: int = DEFAULT_PRIME,
 ) -> DataFrame:
     """Run the bounded sketch job on a stored line stream and return its one-row report.
@@ -305,7 +321,7 @@ def stream_sketch_job(
     and restarts give the same answer.
     """
     SketchSpec(width, tuple(rows[:depth]), p).check()
-    stream_ingest_job(spark, source, out_dir, trigger, watermark, threshold=threshold)
+    stream_ingest_job(spark, source, out_dir, trigger, threshold=threshold)
     sizes = read_batch_sizes(spark, out_dir)
     counts = read_batch_counts(spark, out_dir)
     return stream_report(sizes, counts, rows, depth, width, left, right, threshold, p)
@@ -332,11 +348,15 @@ def line_stream_report_job(
     """
     SketchSpec(width, tuple(rows[:depth]), p).check()
 
+    reached = _stop_event(trigger, threshold)
+
     def handle(df: DataFrame, epoch_id: int) -> None:
-        _write_batch_tables(df, epoch_id, out_dir, threshold, quarantine=False)
+        if reached is not None and reached.is_set():
+            raise ThresholdReached
+        _write_batch_tables(df, epoch_id, out_dir, threshold, quarantine=False, reached=reached)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", _ckpt(out_dir, "lines"))
-    _run(trigger.apply(writer).start(), trigger)
+    _run(trigger.apply(writer).start(), trigger, reached)
     sizes = read_batch_sizes(spark, out_dir)
     counts = read_batch_counts(spark, out_dir)
     return stream_report(sizes, counts, rows, depth, width, left, right, threshold, p)
