@@ -139,3 +139,21 @@ def test_listing_and_subgraph_strategies_agree(spark, data_dir, folder):
     listing = sorted(tj.method_counts(simple, [1, 3, 4], rows).collect())
     subgraphs = sorted(tj.method_counts(simple, [1, 3, 4], rows, strategy="subgraphs").collect())
     assert listing == subgraphs
+
+
+def test_dataset_of_self_loops_has_a_row(spark):
+    edges = spark.createDataFrame([("loops", 1, 1), ("one", 1, 2), ("one", 2, 3), ("one", 3, 1)], "dataset string, src bigint, dst bigint")
+    assert sorted(map(tuple, tj.triangle_count_by_dataset(edges).collect())) == [("loops", 0, 0), ("one", 3, 1)]
+
+
+def test_stored_edges_keep_dataset_names_as_text_and_one_copy_a_run(spark, scratch_dir):
+    # Made-up file paths whose datasets look like numbers.
+    rows = [("graphs/007/part-00000.txt", 1, "1,2"), ("graphs/12/part-00000.txt", 1, "3,4")]
+    _lines(spark, rows).write.parquet(os.path.join(scratch_dir, "edge_lines.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    for _ in range(2):
+        stored = gq.edge_file_ingest(spark, scratch_dir, out_dir=out)
+        assert sorted((r.dataset, r.src, r.dst) for r in stored.collect()) == [("007", 1, 2), ("12", 3, 4)]
+    for run in os.listdir(os.path.join(out, "edges")):
+        if run.startswith("run="):
+            assert spark.read.parquet(os.path.join(out, "edges", run)).count() == 2

@@ -62,15 +62,16 @@ def edge_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def edge_file_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every well-formed edge partitioned by dataset, and malformed lines in a quarantine.
 
-    Each run lands in its own ``run`` partition and the stored table of the
-    run is returned, so running again never leaves a second copy of a row.
+    Each run stores a whole table in its own ``edges/run=<id>`` folder, which
+    holds every row once, and returns it. Earlier runs are left as they are.
     """
     out = out_dir or job_folder(spark, "edge_file_ingest", os.path.abspath(base_dir))
     lines = _lines(spark, base_dir)
     edges_path = os.path.join(out, "edges")
-    run_id = write_run(ef.well_formed_edges(lines), edges_path, ("dataset",))
+    edges = ef.well_formed_edges(lines)
+    run_id = write_run(edges, edges_path, ("dataset",))
     write_run(ef.malformed_edge_lines(lines), os.path.join(out, "quarantine"))
-    return read_run(spark, edges_path, run_id).select("dataset", "path", "line_no", "src", "dst")
+    return read_run(spark, edges_path, run_id, edges.schema).select("dataset", "path", "line_no", "src", "dst")
 
 
 def triangle_count_by_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def triangle_estimate_job(
     rows = _rows(spark, base_dir, repeats)
     report = tj.triangle_estimate_job(_edges(spark, base_dir), rows, colors, seed)
     out = out_dir or job_folder(spark, "triangle_estimate_job", os.path.abspath(base_dir), colors, repeats, seed)
-    return read_run(spark, out, write_run(report, out))
+    return read_run(spark, out, write_run(report, out), report.schema)
 
 
 def exact_triangle_job(
@@ -208,7 +209,7 @@ def exact_triangle_job(
     rows = _rows(spark, base_dir, repeats)
     report = tj.exact_triangle_job(_edges(spark, base_dir), rows, colors, flags)
     out = out_dir or job_folder(spark, "exact_triangle_job", os.path.abspath(base_dir), colors, repeats, flags)
-    return read_run(spark, out, write_run(report, out))
+    return read_run(spark, out, write_run(report, out), report.schema)
 
 
 def triangle_estimate_sweep(
