@@ -54,7 +54,11 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
             rows, columns = np.nonzero((about + bound >= floor[:, None]) & ~own)
             for part in range(0, len(rows), EXACT_PAIRS):
                 i, j = rows[part : part + EXACT_PAIRS] + low, columns[part : part + EXACT_PAIRS]
-                for row, product, vec_id in zip(i.tolist(), np.einsum("ij,ij->i", queries[i], tile[j]).tolist(), tile_ids[j].tolist(), strict=True):
+                products = np.einsum("ij,ij->i", queries[i], tile[j])
+                # Of equal vectors, only the k of smallest id can stay.
+                order = np.lexsort((tile_ids[j], -products, i))
+                order = order[np.arange(len(i)) - np.searchsorted(i, i) < k]
+                for row, product, vec_id in zip(i[order].tolist(), products[order].tolist(), tile_ids[j[order]].tolist(), strict=True):
                     if len(heaps[row]) < k:
                         heapq.heappush(heaps[row], (product, -vec_id))
                     elif (product, -vec_id) > heaps[row][0]:
