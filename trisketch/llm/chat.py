@@ -82,17 +82,19 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         far = near.select(
             "tree_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("length").alias("further")
         )
-        rounds.append(
-            work.store(
-                near.join(far, ["tree_id", "up"], "left").select(
-                    "tree_id",
-                    "message_id",
-                    F.col("next").alias("up"),
-                    (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                    (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"),
-                )
+        further = (
+            near.where("up IS NOT NULL")
+            .join(far, ["tree_id", "up"], "left")
+            .select(
+                "tree_id",
+                "message_id",
+                F.col("next").alias("up"),
+                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+                (F.col("length") + F.coalesce("further", F.lit(0))).alias("length"),
             )
         )
+        # Messages whose pointer has passed the root are done and take no part in the join.
+        rounds.append(work.store(further.unionByName(near.where("up IS NULL"))))
 
     parents = linked.where("up IS NOT NULL").select("tree_id", F.col("up").alias("message_id")).distinct()
     leaves = rounds[-1].join(parents, ["tree_id", "message_id"], "left_anti").withColumn("path_score", F.col("total") / F.col("length"))
