@@ -57,6 +57,26 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_crowded_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWDED", 8)
+    monkeypatch.setattr(jaccard_join, "TILE", 60)
+    rng, texts = random.Random(3), []
+    for _ in range(3):
+        base = [str(rng.randrange(3000)) for _ in range(100)]
+        for _ in range(80):
+            edits = {rng.randrange(100): "edit" + str(rng.randrange(3000)) for _ in range(rng.randint(0, 4))}
+            texts.append(" ".join(edits.get(k, w) for k, w in enumerate(base)))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(96)} for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 def test_repeated_passages_equal_brute_force(docs, empty):
     seen, expected = set(), {}
     for i, text in enumerate(made_texts()):

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from trisketch.llm.storage import Workspace
 
 
-def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
+def connected_components(links: DataFrame, work: Workspace, rounds: int | None = None) -> DataFrame:
     """``node, component`` (its smallest node) for every node of ``links`` (``a``, ``b``).
 
     Each round links a node's larger neighbours to its smallest, then its
     smaller ones, until every component is a star around its smallest node.
-    The rounds grow with the logarithm of the longest path.
+    The rounds grow with the logarithm of the longest path. After a given number
+    of ``rounds``, nodes with one component are connected, but large components
+    may still be in parts.
     """
     edges = work.store(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    state, done = None, 0
+    while done != rounds:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -25,10 +27,12 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         small = large.join(lowest, "a")
         stars = small.select("a", F.col("m").alias("b")).unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
         edges = work.store(stars.distinct())
+        done += 1
+        if rounds:
+            continue
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
         state = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    )
+    ends = edges.unionByName(edges.select(F.col("b").alias("a"), "b"))
+    return ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

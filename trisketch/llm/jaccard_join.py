@@ -25,8 +25,12 @@ BUCKET_ENTRIES = 500_000
 NODE = 16
 #: Rare shingles that linked documents share at least, if they have so many.
 SHARED = 4
-#: Rounds that compare every member of a group with one of them.
-STAR_ROUNDS = 3
+#: Members of a block with which all others are compared first: one, then some more where it is crowded.
+CENTRES = (1, 12)
+#: Blocks of this many sets are crowded, and mostly hold the same sets as other blocks.
+CROWDED = 64
+#: Points that one search compares; larger blocks are searched tile by tile.
+TILE = 2_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +94,8 @@ class CountTree:
             starts = np.arange(0, len(least), NODE)
             self.levels.append((np.maximum.reduceat(corners, starts), np.minimum.reduceat(least, starts)))
 
-    def search(self, counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(query, point)`` pairs whose overlap may be large enough to link them.
+    def search(self, counts: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(query, point)`` pairs that are ``wanted`` and whose overlap may be large enough to link them.
 
         Two sets share at most the sum of the smaller count in each group. The
         upper corner of a node bounds that for all points below it.
@@ -100,6 +104,9 @@ class CountTree:
         nodes = np.tile(np.arange(len(self.levels[-1][1])), len(sizes))
         for level in range(len(self.levels) - 1, -1, -1):
             corners, least = self.levels[level]
+            if not level:
+                open_ = wanted[queries, self.order[nodes]]
+                queries, nodes = queries[open_], nodes[open_]
             bound = np.concatenate(
                 [np.minimum(counts[queries[i : i + 4096]], corners[nodes[i : i + 4096]]).sum(axis=1, dtype=np.int64) for i in range(0, len(nodes), 4096)]
                 or [np.zeros(0, np.int64)]
@@ -227,6 +234,44 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(shared * 9 >= F.col("needed")).select("a", "b").distinct()
 
 
+def search_blocks(placed: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs ``a, b`` of sets that share a block, lie in different components and may link by their counts.
+
+    ``placed`` has ``block, set_key, component``. Every pair of tiles of a block
+    is searched by itself. A pair that shares several crowded blocks is
+    searched in the first of them.
+    """
+
+    def search(bucket: pd.DataFrame) -> pd.DataFrame:
+        found = [np.zeros((0, 2), np.int64)]
+        for (block, low, high), rows in bucket.groupby(["block", "low", "high"], sort=False):
+            points = np.stack(rows["counts"]).astype(np.int32)
+            sizes, keys, part, tile = (rows[c].to_numpy() for c in ("n", "set_key", "component", "tile"))
+            earlier = [c[c < block] if c is not None else np.zeros(0, np.int64) for c in rows["crowded"]]
+            names, at = np.unique(np.concatenate(earlier), return_inverse=True)
+            inside = np.zeros((len(keys), len(names)), np.float32)
+            inside[np.repeat(np.arange(len(keys)), [len(e) for e in earlier]), at] = 1
+            tree = CountTree(points, sizes)
+            for k in range(0, len(keys), 1024):
+                own = slice(k, k + 1024)
+                wanted = (part[own, None] != part) & (keys[own, None] < keys) & ((tile[own, None] != tile) | (low == high))
+                if len(names) and rows["crowded_here"].iloc[0]:
+                    wanted &= inside[own] @ inside.T == 0
+                i, j = tree.search(points[own], sizes[own], wanted)
+                found.append(np.column_stack([keys[own][i], keys[j]]))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    blocks = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
+    left = work.store(placed.join(blocks.where("low <> high").select("block", "size"), "block"))
+    crowded = left.where(F.col("size") >= CROWDED).groupBy("set_key").agg(F.collect_set("block").alias("crowded"))
+    tiles = F.ceil(F.col("size") * 2 / TILE)
+    tiled = left.withColumn("tile", F.pmod(F.xxhash64("set_key"), tiles)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+    tiled = tiled.select("block", "set_key", "component", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), (F.col("size") >= CROWDED).alias("crowded_here"))
+    buckets = left.count() // TILE + 1
+    points = tiled.join(sets.select("set_key", "n", "counts"), "set_key").join(crowded, "set_key", "left")
+    return points.groupBy(F.pmod(F.xxhash64("block", "low", "high"), F.lit(buckets)).alias("bucket")).applyInPandas(search, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates of each document of ``docs`` (``doc_id``, ``text``).
 
@@ -235,8 +280,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more, and a group is all that links connect.
 
     Equal sets are handled as one. Sets that share a rare shingle form blocks.
-    Each block is first compared with one of its members at a time, which joins
-    large groups of near copies by few pairs. For what is left apart, an R-tree
+    Each block is first compared with a few of its members, which joins large
+    groups of near copies by few pairs. For what is left apart, an R-tree
     over the shingle counts of the block's sets finds the pairs that may link,
     and these are verified. No link is lost.
 
@@ -252,33 +297,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = sets_with_points(docs, chosen, work)
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     parts = chosen.select("set_key", F.col("set_key").alias("component"))
-    for turn in range(STAR_ROUNDS):
+    for turn, centres in enumerate(CENTRES):
         placed = members.join(parts, "set_key")
-        centre = placed.groupBy("block").agg(
-            F.min_by(F.struct("set_key", "component"), F.xxhash64("set_key", F.lit(turn))).alias("c"), F.count_distinct("component").alias("parts")
-        )
-        pairs = placed.join(centre.where("parts > 1"), "block").where("component <> c.component").select(F.col("set_key").alias("a"), F.col("c.set_key").alias("b"))
+        chosen_few = [F.min_by(F.struct("set_key", "component"), F.xxhash64("set_key", F.lit(turn), F.lit(k))) for k in range(centres)]
+        blocks = placed.groupBy("block").agg(F.array_distinct(F.array(*chosen_few)).alias("c"), F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
+        centre = blocks.where((F.col("low") != F.col("high")) & (F.col("size") >= (CROWDED if turn else 2))).select("block", F.explode("c").alias("c"))
+        pairs = placed.join(centre, "block").where("component <> c.component").select(F.col("set_key").alias("a"), F.col("c.set_key").alias("b"))
         links = work.store(links.unionByName(verified(pairs.distinct(), sets)))
-        parts = _parts(chosen, links, work)
-
-    def search(bucket: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, block in bucket.groupby("block", sort=False):
-            points = np.stack(block["counts"])
-            sizes, keys, part = (block[c].to_numpy() for c in ("n", "set_key", "component"))
-            tree = CountTree(points, sizes)
-            for at in range(0, len(keys), 1024):
-                i, j = tree.search(points[at : at + 1024], sizes[at : at + 1024])
-                apart = (part[i + at] != part[j]) & (keys[i + at] < keys[j])
-                found.append(np.column_stack([keys[i + at][apart], keys[j][apart]]))
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+        parts = _parts(chosen, links, work, rounds=1)  # what stays apart is only compared once more
 
-    placed = members.join(parts, "set_key")
-    apart = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("block")
-    left = work.store(placed.join(apart, "block"))
-    buckets = left.count() // 50_000 + 1
-    points = left.join(sets.select("set_key", "n", "counts"), "set_key").withColumn("bucket", F.pmod("block", F.lit(buckets)))
-    pairs = points.groupBy("bucket").applyInPandas(search, "a long, b long").distinct()
+    pairs = search_blocks(members.join(parts, "set_key"), sets, work)
     parts = _parts(chosen, work.store(links.unionByName(verified(pairs, sets))), work)
 
     known = table.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"))
@@ -289,7 +317,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return table.join(named, "set_key", "left").select("doc_id", "n_shingles", F.when(alone | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _parts(sets: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+def _parts(sets: DataFrame, links: DataFrame, work: Workspace, rounds: int | None = None) -> DataFrame:
     """``set_key, component`` of every set under ``links``."""
-    found = connected_components(links, work).withColumnRenamed("node", "set_key")
+    found = connected_components(links, work, rounds).withColumnRenamed("node", "set_key")
     return work.store(sets.select("set_key").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key")))
