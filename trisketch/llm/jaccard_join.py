@@ -21,6 +21,8 @@ GROUPS = 256
 COUNTER_BITS = 18
 #: Entries that one task compares when it looks for shared shingles.
 BUCKET_ENTRIES = 500_000
+#: Size of the bitmap that tells which documents may have a link (16 MB).
+FILTER_BITS = 27
 #: Points of a leaf and children of a node of the tree.
 NODE = 16
 #: Rare shingles that linked documents share at least, if they have so many.
@@ -199,39 +201,63 @@ def linkable_sets(table: DataFrame, members: DataFrame) -> DataFrame:
     return table.join(shared, "set_key").where(F.col("shared") >= least).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
 
+def document_filter(chosen: DataFrame) -> np.ndarray:
+    """A bitmap of ``1 << FILTER_BITS`` bits with one set for each ``doc_id`` of ``chosen``."""
+    size = 1 << FILTER_BITS - 6
+
+    def mark(part: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(size, bool)
+        bits[part["bit"].to_numpy() % size] = True
+        return pd.DataFrame({"part": [part["bit"].iloc[0] // size], "bits": [np.packbits(bits).tobytes()]})
+
+    places = chosen.select(F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).alias("bit")).distinct()
+    bitmap = np.zeros((64, size // 8), np.uint8)
+    for row in places.groupBy(F.floor(F.col("bit") / size)).applyInPandas(mark, "part long, bits binary").collect():  # at most 64 rows
+        bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.ravel()
+
+
 def sets_with_points(docs: DataFrame, chosen: DataFrame, work: Workspace) -> DataFrame:
     """``set_key, n, shingles, counts`` of the texts of the ``chosen`` documents.
 
-    A document stored more than once may give several rows.
+    No text is shuffled: a bitmap of fixed size tells which documents to take.
+    It may let others through, so a set can have several rows.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(document_filter(chosen))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_blocks(batches):
-            found, owners = shingle_sets(data, offsets)
-            sizes = np.bincount(owners, minlength=rows.num_rows)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(found.view(np.int64)))
-            points = np.bincount(owners * GROUPS + (found % np.uint64(GROUPS)).astype(np.int64), minlength=rows.num_rows * GROUPS)
-            counts = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1) * GROUPS, pa.int32()), pa.array(points, pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(set_keys(found, sizes)), pa.array(sizes), lists, counts], ["set_key", "n", "shingles", "counts"])
-
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id").select("text")
+        for batch in batches:
+            bit = batch["bit"].to_numpy()
+            taken = batch.filter(pa.array((shared.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1))
+            for rows, data, offsets in text_blocks([taken]):
+                found, owners = shingle_sets(data, offsets)
+                sizes = np.bincount(owners, minlength=rows.num_rows)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(found.view(np.int64)))
+                points = np.bincount(owners * GROUPS + (found % np.uint64(GROUPS)).astype(np.int64), minlength=rows.num_rows * GROUPS)
+                counts = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1) * GROUPS, pa.int32()), pa.array(points, pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(set_keys(found, sizes)), pa.array(sizes), lists, counts], ["set_key", "n", "shingles", "counts"])
+
+    texts = docs.where("doc_id IS NOT NULL").select("text", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << FILTER_BITS)).alias("bit"))
     return work.store(texts.mapInArrow(build, "set_key long, n long, shingles array<long>, counts array<int>"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of sets whose Jaccard similarity is 0.8 or more.
 
-    The bound by counts comes first, so that few shingles are moved.
+    The bound by counts comes first, so that only the shingles of sets with a
+    near partner are moved.
     """
 
-    def side(name: str, *columns: str) -> DataFrame:
+    def side(name: str, *columns: str, sets: DataFrame = sets) -> DataFrame:
         return sets.select(F.col("set_key").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
     needed = (F.col("n_a") + F.col("n_b")) * 4
     bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    near = pairs.join(side("a", "n", "counts"), "a").join(side("b", "n", "counts"), "b").where(bound * 9 >= needed).select("a", "b", needed.alias("needed"))
+    near = work.store(pairs.join(side("a", "n", "counts"), "a").join(side("b", "n", "counts"), "b").where(bound * 9 >= needed).select("a", "b", needed.alias("needed")).distinct())
+    ends = work.store(near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
+    few = sets.join(ends, "set_key", "left_semi")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").where(shared * 9 >= F.col("needed")).select("a", "b").distinct()
+    return near.join(side("a", "shingles", sets=few), "a").join(side("b", "shingles", sets=few), "b").where(shared * 9 >= F.col("needed")).select("a", "b").distinct()
 
 
 def search_blocks(placed: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
@@ -303,11 +329,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         blocks = placed.groupBy("block").agg(F.array_distinct(F.array(*chosen_few)).alias("c"), F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
         centre = blocks.where((F.col("low") != F.col("high")) & (F.col("size") >= (CROWDED if turn else 2))).select("block", F.explode("c").alias("c"))
         pairs = placed.join(centre, "block").where("component <> c.component").select(F.col("set_key").alias("a"), F.col("c.set_key").alias("b"))
-        links = work.store(links.unionByName(verified(pairs.distinct(), sets)))
+        links = work.store(links.unionByName(verified(pairs.distinct(), sets, work)))
         parts = _parts(chosen, links, work, rounds=1)  # what stays apart is only compared once more
 
     pairs = search_blocks(members.join(parts, "set_key"), sets, work)
-    parts = _parts(chosen, work.store(links.unionByName(verified(pairs, sets))), work)
+    parts = _parts(chosen, work.store(links.unionByName(verified(pairs, sets, work))), work)
 
     known = table.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     grouped = known.join(parts, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
