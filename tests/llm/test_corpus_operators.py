@@ -92,6 +92,16 @@ def test_repeated_passages_equal_brute_force(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_rows_stored_twice_keep_their_text(spark):
+    texts = made_texts()
+    rows = [(1, texts[0]), (2, texts[5]), (3, texts[6]), (None, texts[10])]
+    once, twice = (spark.createDataFrame(r, "doc_id long, text string") for r in (rows, rows * 2))
+    expected = {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(once).collect()}
+    found = [(r.doc_id, bytes(r.kept)) for r in suffix_dedup.remove_repeats(twice).collect()]
+    assert expected[1] == texts[0].encode() and len(expected[3]) < len(texts[6].encode())
+    assert len(found) == 8 and all(expected[i] == kept for i, kept in found)
+
+
 def test_contaminated_words_equal_brute_force(spark, docs, empty):
     texts = made_texts()
     items = {1: re.sub("[a-z]", lambda c: c[0].upper(), " ".join(texts[5].split()[32:50])), 2: "Ja, ja!", 3: None, 4: "not in there at all"}

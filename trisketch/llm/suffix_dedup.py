@@ -168,6 +168,7 @@ def repeated_spans(docs: DataFrame, work: Workspace) -> DataFrame:
     def match(bucket: pd.DataFrame) -> pd.DataFrame:
         entries = np.concatenate([np.frombuffer(x, _ENTRY) for x in bucket["entries"]])
         entries = entries[np.lexsort([entries[f] for f in ("start", "tag", "doc", "around", "anchor")])]
+        entries = entries[np.append(True, entries[1:] != entries[:-1])[: len(entries)]]  # a row stored twice is one document
         same_anchor = entries["anchor"][1:] == entries["anchor"][:-1]
         again = np.append(False, same_anchor & (entries["around"][1:] == entries["around"][:-1]))
         starts = np.flatnonzero(np.append(True, ~same_anchor))
@@ -195,7 +196,7 @@ def repeated_spans(docs: DataFrame, work: Workspace) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(texts, pa.binary())], ["bucket", "doc", "tag", "start", "bytes"])
 
     def settle(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values(["doc", "tag", "start"], ignore_index=True)
+        bucket = bucket.drop_duplicates(["doc", "tag", "start"]).sort_values(["doc", "tag", "start"], ignore_index=True)
         data = np.frombuffer(b"".join(bucket["bytes"]), np.uint8)
         lengths = bucket["bytes"].str.len().to_numpy()
         passages = lengths - LENGTH + 1
