@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,30 @@ def test_rows_stored_twice_keep_their_text(spark):
     assert len(found) == 8 and all(expected[i] == kept for i, kept in found)
 
 
+def test_unequal_surroundings_are_told_apart(spark):
+    """Of many texts around one passage, two whose surroundings agree in half of their hash."""
+    rng = np.random.default_rng(4)
+    n, passage = 300_000, np.frombuffer(re.sub("[^a-z]", "", made_texts()[10]).encode()[:85], np.uint8)
+    data = np.concatenate([rng.integers(97, 123, (n, 15), np.uint8), np.tile(passage, (n, 1))], axis=1)
+    halves = []
+    code = np.random.default_rng(0).permutation(256).astype(np.uint8)
+    for known in (data, code[data]):
+        _, starts, _, anchor, around = suffix_dedup.anchored_runs(known.ravel(), np.arange(n + 1) * 100)
+        order = np.lexsort([around >> np.uint64(32), anchor])
+        same = (anchor[order[1:]] == anchor[order[:-1]]) & (around[order[1:]] >> np.uint64(32) == around[order[:-1]] >> np.uint64(32))
+        at = np.flatnonzero(same)[0]
+        halves += [data[starts[order[k]] // 100].tobytes().decode() for k in (at, at + 1)]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(list(enumerate(halves)), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(enumerate(halves))
+
+
+def test_copies_are_compared_by_their_bytes():
+    rows = [(1, 0, 5, b"same"), (1, 0, 5, b"same"), (2, 0, 5, b"other")]
+    copies = pd.DataFrame(rows, columns=["doc", "tag", "start", "bytes"])
+    assert not suffix_dedup.unequal_copies(copies)
+    assert suffix_dedup.unequal_copies(copies.assign(doc=1))
+
+
 def test_contaminated_words_equal_brute_force(spark, docs, empty):
     texts = made_texts()
     items = {1: re.sub("[a-z]", lambda c: c[0].upper(), " ".join(texts[5].split()[32:50])), 2: "Ja, ja!", 3: None, 4: "not in there at all"}

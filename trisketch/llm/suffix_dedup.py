@@ -19,7 +19,7 @@ LENGTH = 100
 ANCHOR = 36
 #: Anchors that one task compares.
 BUCKET_ANCHORS = 1_000_000
-_ENTRY = np.dtype([("anchor", "<u8"), ("around", "<u4"), ("doc", "<i8"), ("tag", "<u2"), ("start", "<u4"), ("count", "u1")])
+_ENTRY = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("tag", "<u2"), ("start", "<u4"), ("count", "u1")])
 _NULL_ID = -(1 << 63)
 _KEY = "doc long, tag int"
 
@@ -134,13 +134,40 @@ def repeated_passages(data: np.ndarray, suffixes: np.ndarray, places: np.ndarray
     return ordered[ordered > first]
 
 
-def repeated_spans(docs: DataFrame, work: Workspace) -> DataFrame:
+def joined_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stretches of each text that should equal an earlier stretch, from its sorted ``runs``.
+
+    Neighbouring runs whose earlier runs are neighbours too become one stretch.
+    """
+    for rows in batches:
+        fields = rows["runs"].flatten()
+        owner = np.repeat(np.arange(rows.num_rows), rows["runs"].value_lengths().to_numpy())
+        start, count, of_doc, of_tag, of_start = (fields.field(k).to_numpy() for k in range(5))
+        new = np.ones(len(owner), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (of_doc[1:] != of_doc[:-1]) | (of_tag[1:] != of_tag[:-1])
+        new[1:] |= (start[1:] != start[:-1] + count[:-1]) | (of_start[1:] != of_start[:-1] + count[:-1])
+        at = np.flatnonzero(new)
+        size = (np.add.reduceat(count, at) if len(at) else count) + LENGTH - 1
+        columns = [rows["doc"].to_numpy()[owner[at]], rows["tag"].to_numpy()[owner[at]], start[at], size, of_doc[at], of_tag[at], of_start[at]]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc", "tag", "start", "size", "of_doc", "of_tag", "of_start"])
+
+
+def unequal_copies(copies: pd.DataFrame) -> bool:
+    """Whether ``bytes`` differ between rows of the same ``doc, tag, start``."""
+    first = copies.groupby(["doc", "tag", "start"])["bytes"].transform("first")
+    return bool((first != copies["bytes"]).any())
+
+
+def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFrame:
     """``doc, tag, start, count``: runs of repeated passages (``count`` starts from byte ``start``) in each text.
 
-    ``docs`` has ``doc, tag, text``.
+    ``docs`` has ``doc, tag, text``. Runs that equal an earlier one by hash are
+    compared with it byte by byte. Should any differ, all is done again with
+    other hashes, which depend on ``attempt``.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // 25 // BUCKET_ANCHORS + 1
+    code = np.random.default_rng(attempt).permutation(256).astype(np.uint8)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -155,9 +182,9 @@ def repeated_spans(docs: DataFrame, work: Workspace) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(there), pa.array(parts, pa.binary())], ["bucket", "entries"])
 
         for rows, data, offsets in text_blocks(batches):
-            owner, starts, counts, anchor, around = anchored_runs(data, offsets)
+            owner, starts, counts, anchor, around = anchored_runs(code[data], offsets)
             entries = np.zeros(len(owner), _ENTRY)
-            entries["anchor"], entries["around"], entries["count"] = anchor, around >> np.uint64(32), counts
+            entries["anchor"], entries["around"], entries["count"] = anchor, around, counts
             entries["doc"], entries["tag"] = rows["doc"].to_numpy()[owner], rows["tag"].to_numpy()[owner]
             entries["start"] = starts - offsets[owner]
             held.append(entries)
@@ -174,31 +201,42 @@ def repeated_spans(docs: DataFrame, work: Workspace) -> DataFrame:
         starts = np.flatnonzero(np.append(True, ~same_anchor))
         sizes = np.diff(np.append(starts, len(entries)))
         several = np.repeat(np.add.reduceat((~again).astype(int), starts) > 1, sizes)
-        kept = again | several
+        kept = np.flatnonzero(again | several)
         found = {f: entries[f][kept].astype(np.int64) for f in ("doc", "tag", "start", "count")}
-        return pd.DataFrame(found | {"again": again[kept]})
+        # Each repeated run is compared with the one before it, so that no run is compared with very many.
+        found |= {f"of_{f}": entries[f][kept - again[kept]].astype(np.int64) for f in ("doc", "tag", "start")}
+        return pd.DataFrame(found | {"again": again[kept], "bucket": bucket["bucket"].iloc[0]})
 
     dealt = docs.mapInArrow(deal, "bucket long, entries binary")
-    runs = work.store(dealt.groupBy("bucket").applyInPandas(match, f"{_KEY}, start long, count long, again boolean"))
-
+    of = "of_doc long, of_tag int, of_start long"
+    runs = work.store(dealt.groupBy("bucket").applyInPandas(match, f"{_KEY}, start long, count long, {of}, again boolean, bucket long"))
+
+    by_text = runs.where("again").groupBy("doc", "tag").agg(F.sort_array(F.collect_list(F.struct("start", "count", "of_doc", "of_tag", "of_start"))).alias("runs"))
+    copies = work.store(by_text.mapInArrow(joined_copies, f"{_KEY}, start long, size long, {of}"))
+    pair = F.pmod(F.xxhash64("of_doc", "of_tag", "of_start"), F.lit(buckets)).alias("bucket")
+    both = [copies.select(*text, F.struct(F.col(start).alias("at"), "size", pair, F.lit(True).alias("copy"), "of_doc", "of_tag", "of_start").alias("piece")) for text, start in (
+        (("doc", "tag"), "start"),
+        ((F.col("of_doc").alias("doc"), F.col("of_tag").alias("tag")), "of_start"),
+    )]
     # The first run of each kind around a shared anchor: some of its passages may still occur elsewhere.
-    unclear = runs.where("NOT again").groupBy("doc", "tag").agg(F.collect_list("start").alias("starts"))
+    size = (F.col("count") + (LENGTH - 1)).alias("size")
+    unclear = runs.where("NOT again").select("doc", "tag", F.struct(F.col("start").alias("at"), size, "bucket", F.lit(False).alias("copy"), "of_doc", "of_tag", "of_start").alias("piece"))
+    wanted = unclear.unionByName(both[0]).unionByName(both[1]).groupBy("doc", "tag").agg(F.collect_list("piece").alias("pieces"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            owner, starts, counts, anchor, _ = anchored_runs(data, offsets)
-            wanted = rows["starts"]
-            asked = np.repeat(np.arange(rows.num_rows), wanted.value_lengths().to_numpy()) << 32 | wanted.flatten().to_numpy()
-            chosen = np.flatnonzero(np.isin(owner << 32 | (starts - offsets[owner]), asked))
-            raw, owner = data.tobytes(), owner[chosen]
-            texts = [raw[s : s + c + LENGTH - 1] for s, c in zip(starts[chosen].tolist(), counts[chosen].tolist(), strict=True)]
-            columns = [(anchor[chosen] % np.uint64(buckets)).astype(np.int64), rows["doc"].to_numpy()[owner], rows["tag"].to_numpy()[owner], starts[chosen] - offsets[owner]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(texts, pa.binary())], ["bucket", "doc", "tag", "start", "bytes"])
+            pieces = rows["pieces"].flatten()
+            owner = np.repeat(np.arange(rows.num_rows), rows["pieces"].value_lengths().to_numpy())
+            starts, raw = offsets[owner] + pieces.field(0).to_numpy(), data.tobytes()
+            texts = [raw[s : s + n] for s, n in zip(starts.tolist(), pieces.field(1).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*map(pieces.field, range(2, 7)), pa.array(texts, pa.binary())], ["bucket", "copy", "doc", "tag", "start", "bytes"])
 
     def settle(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.drop_duplicates(["doc", "tag", "start"]).sort_values(["doc", "tag", "start"], ignore_index=True)
+        if unequal_copies(bucket[bucket["copy"]]):
+            return pd.DataFrame({"doc": [0], "tag": [0], "start": [0], "count": [-1]})
+        bucket = bucket[~bucket["copy"]].drop_duplicates(["doc", "tag", "start"]).sort_values(["doc", "tag", "start"], ignore_index=True)
         data = np.frombuffer(b"".join(bucket["bytes"]), np.uint8)
-        lengths = bucket["bytes"].str.len().to_numpy()
+        lengths = bucket["bytes"].str.len().to_numpy(np.int64)
         passages = lengths - LENGTH + 1
         row = np.repeat(np.arange(len(bucket)), passages)
         step = np.arange(len(row)) - np.repeat(np.cumsum(passages) - passages, passages)
@@ -211,9 +249,11 @@ def repeated_spans(docs: DataFrame, work: Workspace) -> DataFrame:
         spans = bucket.iloc[row][["doc", "tag", "start"]]
         return spans.assign(start=spans["start"].to_numpy() + step, count=np.diff(np.append(at, len(found))))
 
-    texts = docs.join(unclear, ["doc", "tag"]).mapInArrow(cut, f"bucket long, {_KEY}, start long, bytes binary")
-    settled = texts.groupBy("bucket").applyInPandas(settle, f"{_KEY}, start long, count long")
-    return runs.where("again").drop("again").unionByName(settled)
+    texts = docs.join(wanted, ["doc", "tag"]).select("text", "pieces").mapInArrow(cut, f"bucket long, copy boolean, {_KEY}, start long, bytes binary")
+    settled = work.store(texts.groupBy("bucket").applyInPandas(settle, f"{_KEY}, start long, count long"))
+    if settled.where("count < 0").head(1):
+        return repeated_spans(docs, work, attempt + 1)
+    return runs.where("again").select(*settled.columns).unionByName(settled)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -224,8 +264,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Passages are judged on the input and never cross documents.
 
     Every passage is filed under an anchor, a substring that its bytes alone
-    determine. Runs of passages whose surroundings are equal are settled by one
-    hash. The rest is settled by sorting the suffixes around each anchor.
+    determine. Runs of passages whose surroundings are equal are found by one
+    hash and compared byte by byte. The rest is settled by sorting the suffixes
+    around each anchor.
 
     Adds ``kept`` (the remaining bytes, which may split a character) and
     ``removed`` (start and end of each maximal removed run, in bytes),
