@@ -78,7 +78,9 @@ def test_crowded_blocks_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == dict(enumerate(group))
 
 
-def test_repeated_passages_equal_brute_force(docs, empty):
+@pytest.mark.parametrize("crowded", [1, suffix_dedup.CROWDED])
+def test_repeated_passages_equal_brute_force(docs, empty, monkeypatch, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
     seen, expected = set(), {}
     for i, text in enumerate(made_texts()):
         raw = (text or "").encode()
@@ -120,6 +122,17 @@ def test_unequal_surroundings_are_told_apart(spark):
     assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(enumerate(halves))
 
 
+def test_passages_of_a_crowded_anchor_are_spread_and_sent_once():
+    rng = np.random.default_rng(6)
+    texts = rng.integers(97, 123, (2000, 130), np.uint8)
+    texts[:, 20:] = texts[0, 20:]
+    starts = (np.arange(2000)[:, None] * 130 + np.arange(31)).ravel()
+    sent, hashes, known = suffix_dedup.first_passages(texts.ravel(), starts, np.arange(len(starts)))
+    shared = starts % 130 >= 20
+    assert shared[sent].sum() == 11 and shared[known].sum() == 11 * 1999
+    assert np.bincount((hashes % np.uint64(8)).astype(int)).max() < len(starts) / 8
+
+
 def test_copies_are_compared_by_their_bytes():
     rows = [(1, 0, 5, b"same"), (1, 0, 5, b"same"), (2, 0, 5, b"other")]
     copies = pd.DataFrame(rows, columns=["doc", "tag", "start", "bytes"])

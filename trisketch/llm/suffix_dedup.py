@@ -19,6 +19,8 @@ LENGTH = 100
 ANCHOR = 36
 #: Anchors that one task compares.
 BUCKET_ANCHORS = 1_000_000
+#: Passages around an anchor with more kinds of runs than this are compared one by one, dealt by their own bytes.
+CROWDED = 1_000
 _ENTRY = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("tag", "<u2"), ("start", "<u4"), ("count", "u1")])
 _NULL_ID = -(1 << 63)
 _KEY = "doc long, tag int"
@@ -134,6 +136,25 @@ def repeated_passages(data: np.ndarray, suffixes: np.ndarray, places: np.ndarray
     return ordered[ordered > first]
 
 
+def first_passages(data: np.ndarray, starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the passages at ``starts``: which to compare with other texts, their hashes, and which repeat one of these.
+
+    Equal passages are reduced to the one of least place (``places`` are numbers
+    in order); passages of equal place are one.
+    """
+    hashes = mix(stretch_hashes(prefix_hashes(data), starts, starts + LENGTH))
+    order = np.lexsort([places, hashes])
+    new = np.append(True, hashes[order[1:]] != hashes[order[:-1]])[: len(order)]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    equal = ~new
+    for at in range(0, len(order), 1 << 16):
+        x, y = starts[order[at : at + (1 << 16)]], starts[first[at : at + (1 << 16)]]
+        step = np.arange(LENGTH)
+        equal[at : at + (1 << 16)] &= (data[x[:, None] + step] == data[y[:, None] + step]).all(axis=1)
+    sent = order[~equal]
+    return sent, hashes[sent], np.sort(order[equal & (places[order] != places[first])])
+
+
 def joined_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of each text that should equal an earlier stretch, from its sorted ``runs``.
 
@@ -167,6 +188,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // 25 // BUCKET_ANCHORS + 1
+    crowded = CROWDED
     code = np.random.default_rng(attempt).permutation(256).astype(np.uint8)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,12 +222,13 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
         again = np.append(False, same_anchor & (entries["around"][1:] == entries["around"][:-1]))
         starts = np.flatnonzero(np.append(True, ~same_anchor))
         sizes = np.diff(np.append(starts, len(entries)))
-        several = np.repeat(np.add.reduceat((~again).astype(int), starts) > 1, sizes)
-        kept = np.flatnonzero(again | several)
+        kinds = np.repeat(np.add.reduceat((~again).astype(int), starts), sizes)
+        kept = np.flatnonzero(again | (kinds > 1))
         found = {f: entries[f][kept].astype(np.int64) for f in ("doc", "tag", "start", "count")}
         # Each repeated run is compared with the one before it, so that no run is compared with very many.
         found |= {f"of_{f}": entries[f][kept - again[kept]].astype(np.int64) for f in ("doc", "tag", "start")}
-        return pd.DataFrame(found | {"again": again[kept], "bucket": bucket["bucket"].iloc[0]})
+        to = np.where(kinds[kept] > crowded, -1, bucket["bucket"].iloc[0])
+        return pd.DataFrame(found | {"again": again[kept], "bucket": to})
 
     dealt = docs.mapInArrow(deal, "bucket long, entries binary")
     of = "of_doc long, of_tag int, of_start long"
@@ -213,7 +236,8 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
 
     by_text = runs.where("again").groupBy("doc", "tag").agg(F.sort_array(F.collect_list(F.struct("start", "count", "of_doc", "of_tag", "of_start"))).alias("runs"))
     copies = work.store(by_text.mapInArrow(joined_copies, f"{_KEY}, start long, size long, {of}"))
-    pair = F.pmod(F.xxhash64("of_doc", "of_tag", "of_start"), F.lit(buckets)).alias("bucket")
+    # Copies and single passages have buckets of their own, so that no task holds them beside the runs it sorts.
+    pair = (F.pmod(F.xxhash64("of_doc", "of_tag", "of_start"), F.lit(buckets)) + buckets).alias("bucket")
     both = [copies.select(*text, F.struct(F.col(start).alias("at"), "size", pair, F.lit(True).alias("copy"), "of_doc", "of_tag", "of_start").alias("piece")) for text, start in (
         (("doc", "tag"), "start"),
         ((F.col("of_doc").alias("doc"), F.col("of_tag").alias("tag")), "of_start"),
@@ -223,18 +247,43 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
     unclear = runs.where("NOT again").select("doc", "tag", F.struct(F.col("start").alias("at"), size, "bucket", F.lit(False).alias("copy"), "of_doc", "of_tag", "of_start").alias("piece"))
     wanted = unclear.unionByName(both[0]).unionByName(both[1]).groupBy("doc", "tag").agg(F.collect_list("piece").alias("pieces"))
 
+    names = ["bucket", "copy", "doc", "tag", "start", "known", "bytes"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
             pieces = rows["pieces"].flatten()
             owner = np.repeat(np.arange(rows.num_rows), rows["pieces"].value_lengths().to_numpy())
-            starts, raw = offsets[owner] + pieces.field(0).to_numpy(), data.tobytes()
-            texts = [raw[s : s + n] for s, n in zip(starts.tolist(), pieces.field(1).to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*map(pieces.field, range(2, 7)), pa.array(texts, pa.binary())], ["bucket", "copy", "doc", "tag", "start", "bytes"])
+            at, size, bucket = (pieces.field(k).to_numpy() for k in range(3))
+            starts, raw = offsets[owner] + at, data.tobytes()
+            alone = bucket < 0
+            whole = np.flatnonzero(~alone)
+            texts = [raw[s : s + n] for s, n in zip(starts[whole].tolist(), size[whole].tolist(), strict=True)]
+            columns = [pieces.field(k).take(pa.array(whole)) for k in range(2, 7)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.zeros(len(whole), np.int64)), pa.array(texts, pa.binary())], names)
+            if not alone.any():
+                continue
+            # Passages around crowded anchors go one by one; those that repeat another of this block need no comparison.
+            passages = size[alone] - LENGTH + 1
+            piece = np.repeat(np.flatnonzero(alone), passages)
+            step = np.arange(len(piece)) - np.repeat(np.cumsum(passages) - passages, passages)
+            doc, tag, start = pieces.field(4).to_numpy()[piece], pieces.field(5).to_numpy()[piece], at[piece] + step
+            order = np.lexsort([start, tag, doc])
+            new = np.zeros(len(order), np.int64)
+            new[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in (doc, tag, start)], axis=0)
+            places = np.empty(len(order), np.int64)
+            places[order] = np.cumsum(new)
+            sent, hashes, known = first_passages(data, starts[piece] + step, places)
+            for chosen, to, count in ((sent, hashes, 0), (known, places[known].astype(np.uint64), 1)):
+                texts = [b"" if count else raw[s : s + LENGTH] for s in (starts[piece] + step)[chosen].tolist()]
+                columns = [(to % np.uint64(buckets)).astype(np.int64) + 2 * buckets, np.zeros(len(chosen), bool), doc[chosen], tag[chosen], start[chosen], np.full(len(chosen), count)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(texts, pa.binary())], names)
 
     def settle(bucket: pd.DataFrame) -> pd.DataFrame:
-        if unequal_copies(bucket[bucket["copy"]]):
-            return pd.DataFrame({"doc": [0], "tag": [0], "start": [0], "count": [-1]})
-        bucket = bucket[~bucket["copy"]].drop_duplicates(["doc", "tag", "start"]).sort_values(["doc", "tag", "start"], ignore_index=True)
+        if bucket["copy"].iloc[0]:
+            wrong = [0] * unequal_copies(bucket)
+            return pd.DataFrame({"doc": wrong, "tag": wrong, "start": wrong, "count": [-1] * len(wrong)}, dtype=np.int64)
+        known = bucket.loc[bucket["known"] > 0, ["doc", "tag", "start"]].assign(count=1)
+        bucket = bucket[bucket["known"] == 0].drop_duplicates(["doc", "tag", "start"]).sort_values(["doc", "tag", "start"], ignore_index=True)
         data = np.frombuffer(b"".join(bucket["bytes"]), np.uint8)
         lengths = bucket["bytes"].str.len().to_numpy(np.int64)
         passages = lengths - LENGTH + 1
@@ -247,9 +296,9 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
         at = np.flatnonzero(first)
         row, step = found[at] >> 8, found[at] & 255
         spans = bucket.iloc[row][["doc", "tag", "start"]]
-        return spans.assign(start=spans["start"].to_numpy() + step, count=np.diff(np.append(at, len(found))))
+        return pd.concat([known, spans.assign(start=spans["start"].to_numpy() + step, count=np.diff(np.append(at, len(found))))])
 
-    texts = docs.join(wanted, ["doc", "tag"]).select("text", "pieces").mapInArrow(cut, f"bucket long, copy boolean, {_KEY}, start long, bytes binary")
+    texts = docs.join(wanted, ["doc", "tag"]).select("text", "pieces").mapInArrow(cut, f"bucket long, copy boolean, {_KEY}, start long, known long, bytes binary")
     settled = work.store(texts.groupBy("bucket").applyInPandas(settle, f"{_KEY}, start long, count long"))
     if settled.where("count < 0").head(1):
         return repeated_spans(docs, work, attempt + 1)
