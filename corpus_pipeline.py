@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trisketch.llm import decontamination, jaccard_join, packing, suffix_dedup, toxicity
 from trisketch.llm.queries import table, toxicity_weights
-from trisketch.llm.storage import Workspace
+from trisketch.llm.storage import Workspace, free_names
 
 #: Documents with at least this probability of being toxic are rejected.
 TOXIC = 0.3
@@ -26,10 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id from each group of near-duplicates; rows without id stay."""
-    groups = jaccard_join.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    once = docs.join(kept, "doc_id").dropDuplicates(["doc_id"])
+    """The document of smallest id from each group of near-duplicates; rows without id stay.
+
+    Different texts of one id are different documents.
+    """
+    own, first = free_names(docs, "own_key", "first_key")
+    keyed = docs.where("doc_id IS NOT NULL").withColumn(own, F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.near_duplicates(keyed.select(F.col(own).alias("doc_id"), "text")).distinct()
+    ids = keyed.select("doc_id", own).distinct().join(groups.select(F.col("doc_id").alias(own), "component_id"), own)
+    kept = ids.groupBy("component_id").agg(F.min(F.struct("doc_id", own)).alias(first)).select(f"{first}.*")
+    once = keyed.join(kept, ["doc_id", own]).dropDuplicates(["doc_id", own])
     return once.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
