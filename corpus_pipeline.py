@@ -17,6 +17,8 @@ from trisketch.llm.storage import Workspace, free_names
 
 #: Documents with at least this probability of being toxic are rejected.
 TOXIC = 0.3
+#: Words of a benchmark passage that rejects a document.
+PASSAGE = 10
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +50,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    return decontamination.drop_contaminated(docs, table(spark, folder, "benchmark"))
+    """Documents that hold no passage of ``PASSAGE`` words of a benchmark item.
+
+    Shorter items, such as a name or a yes, also occur in clean documents and reject none.
+    """
+    long = F.size(decontamination.words_of(F.col("text"))) >= PASSAGE
+    return decontamination.drop_contaminated(docs, table(spark, folder, "benchmark").where(long), PASSAGE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,3 +11,10 @@ def test_different_texts_of_one_id_are_kept(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(3, one), (5, two), (8, three), (8, None), (None, one)], key=str)
+
+
+def test_short_benchmark_items_reject_no_document(spark, scratch_dir):
+    passage = " ".join(f"w{k}" for k in range(10))
+    spark.createDataFrame([(1, "New York"), (2, passage)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "She moved to New York."), (2, f"so {passage} it is")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, scratch_dir).collect()] == [1]
