@@ -166,6 +166,17 @@ def test_contaminated_words_equal_brute_force(spark, docs, empty):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_shuffled_windows_carry_only_their_own_words(spark, docs, monkeypatch):
+    benchmark = spark.createDataFrame([(1, made_texts()[5]), (2, "ja ja")], "item_id long, text string")
+    few = decontamination.find_contamination(docs, benchmark).select("doc_id", "hit_spans", "items")
+    expected = sorted(few.collect())
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    many = decontamination.find_contamination(docs, benchmark).select("doc_id", "hit_spans", "items")
+    assert sorted(many.collect()) == expected and any(r.hit_spans for r in expected)
+    joins = [x for x in many._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in x]
+    assert joins and not any("slice(" in x for x in joins)
+
+
 def test_shards_are_contiguous_and_near_equal(docs, empty, spark):
     rows = spark.range(1000).selectExpr("id", "id % 7 + 1 AS size", "'clash' AS shard")
     shards = sharding.shard_by_bytes(rows, rows["size"], [rows["id"]], 4).orderBy("id").collect()

@@ -51,7 +51,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
     """
     windows = benchmark_windows(benchmark, n)
     widths = sorted(r.width for r in windows.select("width").distinct().collect())  # at most n numbers
-    if windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS:
+    few = windows.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
+    if few:
         windows = F.broadcast(windows)
 
     def hashes(width: int) -> Column:
@@ -65,9 +66,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> Da
     key = [F.col("doc_id").alias("hit_id"), F.xxhash64("text").alias("hit_text")]
     words = docs.select(*key, words_of(F.col("text")).alias("words"))
     all_hashes = F.concat(*map(hashes, widths)) if widths else hashes(n)
+    hashed, own_words = words.select("hit_id", "hit_text", "words", F.explode(all_hashes).alias("own")), F.slice("words", F.col("own.at"), F.col("own.width"))
+    if not few:  # rows that are shuffled carry their own words only, not those of the whole document
+        hashed, own_words = hashed.withColumn("words", own_words), F.col("words")
     found = (
-        words.select("hit_id", "hit_text", "words", F.explode(all_hashes).alias("own"))
-        .join(windows, (F.col("own.hash") == F.col("hash")) & (F.slice("words", F.col("own.at"), F.col("own.width")) == F.col("window")))
+        hashed.join(windows, (F.col("own.hash") == F.col("hash")) & (own_words == F.col("window")))
         .groupBy("hit_id", "hit_text")
         .agg(
             F.sort_array(F.collect_set(F.struct((F.col("own.at") - 1).alias("at"), F.col("own.width").alias("width")))).alias(found_spans),
