@@ -8,7 +8,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm import decontamination, jaccard_join, language_model, neighbours, packing, sharding, suffix_dedup, toxicity
+from trisketch.llm import decontamination, jaccard_join, language_model, neighbours, packing, sharding, suffix_dedup, toxicity, url_filter
+
+#: Which hosts and paths the pages of a crawl are taken from.
+PAGE_RULES = (
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +105,10 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     scored = language_model.score_corpus(table(spark, folder, "documents"), ~held_out)
     return scored.withColumn("held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL filter lets each page into the corpus, and the rule that decides; pages without one stay."""
+    pages = table(spark, folder, "pages").select("page_id", url_filter.host_of(F.col("url")).alias("host"), url_filter.path_of(F.col("url")).alias("path"))
+    rule, verdict = url_filter.judge(F.col("host"), F.col("path"), PAGE_RULES, default="allow")
+    return pages.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"))
