@@ -40,10 +40,9 @@ def integer_field(pad: str) -> str:
     return f"{cls}*([+-]?[0-9]+){cls}*"
 
 
-def edge_line_pattern(pad: str = EDGE_PAD) -> str:
-    """A line whose first two comma fields are padded integers; later fields are ignored."""
-    field = integer_field(pad)
-    return rf"(?s)^{field},{field}(?:,.*)?\z"
+def edge_line_pattern(pad: str = EDGE_PAD, fields: int = 2) -> str:
+    """A line whose first ``fields`` comma fields are padded integers; later fields are ignored."""
+    return rf"(?s)^{','.join([integer_field(pad)] * fields)}(?:,.*)?\z"
 
 
 def single_integer_pattern(pad: str = STREAM_PAD) -> str:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,20 +34,40 @@ def require(condition: bool, message: str) -> None:
         raise ValueError(message)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder shared by driver and executors, named by ``spark.checkpoint.dir``.
+
+    A local session that names none gets a temporary folder. A cluster must
+    name one, since its machines cannot read each other's disks.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="trisketch-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage into the session's checkpoint folder.
+    """Compute ``df`` once, as a Parquet table in the session's shared folder.
 
     Used for intermediates that a plan reads several times (the simple edge
-    set, per-batch stream tables): without it each branch of the plan would
-    recompute them from the raw tables. The folder is the cluster's shared
-    ``spark.checkpoint.dir``; when the session names none, ``df`` is returned
-    unchanged and simply recomputed where it is used.
+    set, per-batch stream tables) and for each round of an iterative job:
+    without it each branch of the plan would recompute them from the raw
+    tables. Stored tables survive lost executors, end the lineage of later
+    plans, and tell the optimizer their size.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{shared_folder(df.sparkSession).rstrip('/')}/trisketch/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._stored_at = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that no later step reads."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table._stored_at)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,12 +1,12 @@
 """Triangle counting on the simple undirected graph, exact and estimated.
 
-Exact counting (``triangle_count``) follows the degree-ordering method: every
-edge points from its lower to its higher ``(degree, id)`` end, each vertex
-collects its out-neighbours, and each directed edge ``x -> y`` closes
-``|out(x) ∩ out(y)|`` triangles. Every triangle is found exactly once, at its
-two lowest-ranked vertices. Out-degrees are at most ``sqrt(2m)`` under this
-order, so a hub vertex holding a large share of all edges ranks last and owns
-a short list; no group of unbounded size is gathered anywhere.
+Every edge points from its lower to its higher ``(degree, id)`` end. Two edges
+that leave one vertex form a wedge, and a wedge whose far ends are linked is a
+triangle. Every triangle is found exactly once, at its lowest-ranked vertex.
+Out-degrees are at most ``sqrt(2m)`` under this order, so a hub vertex holding
+a large share of all edges ranks last and starts few wedges. Edges and wedges
+are rows of a few numbers: no shuffle carries a list of neighbours, and none is
+gathered anywhere.
 
 All counts may be *grouped*: with ``by`` columns the graph is a disjoint
 union of one subgraph per key (a colour, a bucket, a trial, a dataset), and
@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PRIME, HashRow, color_of, edge_bucket, hash_rows_literal
@@ -41,19 +41,14 @@ from trisketch.operators.graph import (
 )
 
 
-def orient_by_degree(simple: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> DataFrame:
-    """``(*by, src, dst)``: each simple edge directed from lower to higher ``(degree, id)``.
+def orient_by_degree(simple: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """``(*by, src, dst, *carry)``: each simple edge directed from lower to higher ``(degree, id)``.
 
     Degrees are one aggregate over both ends; the two lookups are equi-joins
     that adaptive execution broadcasts while the degree table is small and
-    otherwise runs as sort-merge joins with skewed partitions split. With
-    ``materialize`` the input goes through one hash exchange on ``(*by, u)``
-    first, so an expensive input (tagged subgraphs) is computed once and the
-    degree pass and the first lookup both read that exchange.
+    otherwise runs as sort-merge joins with skewed partitions split.
     """
     keys = list(by)
-    if materialize:
-        simple = simple.repartition(*keys, "u")
     ends = simple.select(*keys, F.explode(F.array("u", "v")).alias("_x"))
     deg = ends.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_d"))
     du = deg.select(*keys, F.col("_x").alias("u"), F.col("_d").alias("_du"))
@@ -64,51 +59,68 @@ def orient_by_degree(simple: DataFrame, by: Sequence[str] = (), materialize: boo
         *keys,
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("dst"),
+        *carry,
     )
 
 
-def _edges_with_lists(simple: DataFrame, by: Sequence[str], materialize: bool = False) -> DataFrame:
-    """``(*by, src, dst, out_src, out_dst)`` for every directed edge.
+def list_triangles(
+    simple: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = (), sample: Column | None = None
+) -> DataFrame:
+    """Every triangle once, as ``(*by, x, y, z)`` with ``x`` its lowest-ranked vertex and ``y < z``.
+
+    ``simple`` holds distinct ``(*by, u, v)`` with ``u < v`` (see
+    ``canonical_edges``). A column ``c`` of ``carry`` comes back once for each
+    edge of the triangle, as ``c_xy``, ``c_xz`` and ``c_yz``.
 
-    ``out_src`` comes from exploding the grouped list (no join); ``out_dst``
-    is looked up with one left join, NULL when ``dst`` has no out-edges.
+    ``sample`` keeps only some wedges, by their columns ``x, y, z, c_xy`` and
+    ``c_xz``. Wedges that it drops are neither shuffled nor closed, so a sampled
+    count costs less than the exact one.
     """
     keys = list(by)
-    oriented = orient_by_degree(simple, keys, materialize)
-    adj = oriented.groupBy(*keys, "src").agg(F.collect_list("dst").alias("out"))
-    directed = adj.select(*keys, "src", F.explode("out").alias("dst"), F.col("out").alias("out_src"))
-    lookup = adj.select(*keys, F.col("src").alias("dst"), F.col("out").alias("out_dst"))
-    return directed.join(lookup, [*keys, "dst"], "left")
-
-
-def triangle_count(simple: DataFrame, by: Sequence[str] = (), materialize: bool = False) -> DataFrame:
+    out = orient_by_degree(simple, keys, carry)
+    one = out.select(*keys, F.col("src").alias("x"), F.col("dst").alias("y"), *[F.col(c).alias(f"{c}_xy") for c in carry])
+    two = out.select(*keys, F.col("src").alias("x"), F.col("dst").alias("z"), *[F.col(c).alias(f"{c}_xz") for c in carry])
+    wedges = one.join(two, [*keys, "x"]).where(F.col("y") < F.col("z"))
+    if sample is not None:
+        wedges = wedges.where(sample)
+    closing = simple.select(*keys, F.col("u").alias("y"), F.col("v").alias("z"), *[F.col(c).alias(f"{c}_yz") for c in carry])
+    found = wedges.join(closing, [*keys, "y", "z"])
+    return found.select(*keys, "x", "y", "z", *[f"{c}_{e}" for c in carry for e in ("xy", "xz", "yz")])
+
+
+def triangle_count(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact triangles of a simple graph, optionally per group: ``(*by, triangles)``.
 
-    ``simple`` holds distinct ``(*by, u, v)`` with ``u < v`` (see
-    ``canonical_edges``). Without ``by`` the result is one row (0 on a graph
-    without triangles); with ``by`` it is one row per group with an edge.
-    ``materialize`` computes a costly input once (see :func:`orient_by_degree`).
+    Without ``by`` the result is one row (0 on a graph without triangles);
+    with ``by`` it is one row per group with an edge.
     """
     keys = list(by)
-    closed = F.when(F.col("out_dst").isNull(), F.lit(0)).otherwise(
-        F.size(F.array_intersect("out_src", "out_dst"))
-    )
-    edges = _edges_with_lists(simple, keys, materialize).select(*keys, closed.alias("_t"))
-    if keys:
-        return edges.groupBy(*keys).agg(F.sum("_t").cast("bigint").alias("triangles"))
-    return edges.agg(F.coalesce(F.sum("_t"), F.lit(0)).cast("bigint").alias("triangles"))
+    triangles = list_triangles(simple, keys)
+    if not keys:
+        return triangles.agg(F.count(F.lit(1)).alias("triangles"))
+    # Every edge adds 0 to its group, so groups without triangles keep a row.
+    counted = triangles.select(*keys, F.lit(1).alias("_t")).unionByName(simple.select(*keys, F.lit(0).alias("_t")))
+    return counted.groupBy(*keys).agg(F.sum("_t").alias("triangles"))
+
 
+def vertex_clustering(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, vertex, degree, triangles, clustering)`` for every vertex that ends an edge.
 
-def list_triangles(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every triangle once, as ``(*by, x, y, z)`` (its vertices in rank order)."""
+    ``clustering`` is the share of the vertex's neighbour pairs that are linked,
+    NULL for a single neighbour. Each triangle is credited to its three corners
+    as it is found, and credits are summed before they are shuffled, so
+    triangles are never stored and a hub is one row like any other.
+    """
     keys = list(by)
-    edges = _edges_with_lists(simple, keys).where(F.col("out_dst").isNotNull())
-    return edges.select(
-        *keys,
-        F.col("src").alias("x"),
-        F.col("dst").alias("y"),
-        F.explode(F.array_intersect("out_src", "out_dst")).alias("z"),
-    )
+
+    def corners(rows: DataFrame, vertices: Sequence[str], degree: int, triangles: int) -> DataFrame:
+        each = F.explode(F.array(*vertices)).alias("vertex")
+        return rows.select(*keys, each, F.lit(degree).alias("_d"), F.lit(triangles).alias("_t"))
+
+    credits = corners(simple, ("u", "v"), 1, 0).unionByName(corners(list_triangles(simple, keys), ("x", "y", "z"), 0, 1))
+    counted = credits.groupBy(*keys, "vertex").agg(F.sum("_d").alias("degree"), F.sum("_t").alias("triangles"))
+    pairs = F.col("degree").cast("double") * (F.col("degree") - 1) / 2
+    return counted.withColumn("clustering", F.try_divide(F.col("triangles").cast("double"), pairs))
 
 
 def triangles_by_color(simple: DataFrame, colors: int, row: HashRow, p: int = DEFAULT_PRIME) -> DataFrame:
@@ -195,10 +207,6 @@ def exact_triangles_by_color(simple: DataFrame, colors: int, row: HashRow, p: in
     return per_key.agg(F.coalesce(F.sum("triangles"), F.lit(0)).cast("bigint").alias("triangles"))
 
 
-def _trial_ids(spark: SparkSession, trials: int) -> DataFrame:
-    return spark.range(trials).select(F.col("id").cast("int").alias("trial"))
-
-
 def triangle_trials(
     simple: DataFrame,
     colors: int,
@@ -228,15 +236,20 @@ def triangle_trials(
     )
 
 
-def exact_median(values: Column) -> Column:
-    """Median of whole numbers, halves rounded down, without loss above 2**53; NULL for no values."""
-    ordered = F.sort_array(F.collect_list(values))
+def array_median(values: Column) -> Column:
+    """Median of an array of whole numbers, halves rounded down, without loss above 2**53; NULL for no values."""
+    ordered = F.sort_array(values)
     n = F.size(ordered)
     low = F.get(ordered, F.shiftright(n - 1, 1))
     high = F.get(ordered, F.shiftright(n, 1))
     return low + F.shiftright(high - low, 1)
 
 
+def exact_median(values: Column) -> Column:
+    """:func:`array_median` of a group's values."""
+    return array_median(F.collect_list(values))
+
+
 def median_estimate(trials: DataFrame, column: str = "estimate") -> DataFrame:
     """``(triangles)``: exact median of the trial estimates, truncated toward zero.
 

@@ -18,6 +18,8 @@ from trisketch.functions.hashing import load_hash_rows
 from trisketch.operators import graph as g
 from trisketch.operators import triangles as t
 from trisketch.operators.common import materialize
+from trisketch.operators.truss import truss_numbers
+from trisketch.plans import network_jobs as nj
 from trisketch.plans import triangle_jobs as tj
 from trisketch.sources import edge_files as ef
 from trisketch.sources.tables import read_table
@@ -88,6 +90,18 @@ def dataset_triangle_report(
     return tj.dataset_triangle_report(ef.well_formed_edges(_lines(spark, base_dir)), rows, colors, seed)
 
 
+def dataset_network_statistics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Size, largest component, triangles and clustering of each dataset's graph, stored as a table."""
+    statistics = nj.dataset_network_statistics(ef.well_formed_edges(_lines(spark, base_dir)))
+    out = out_dir or job_folder(spark, "dataset_network_statistics", os.path.abspath(base_dir))
+    return read_run(spark, out, write_run(statistics, out), statistics.schema)
+
+
+def triangle_closure_by_year(spark: SparkSession, base_dir: str, dataset: str = "coauthor-cliques") -> DataFrame:
+    """New links and newly closed triangles per year of a dataset whose lines give a year."""
+    return nj.triangle_closure_by_year(ef.dated_links(_lines(spark, base_dir), dataset))
+
+
 # --- graph preparation ----------------------------------------------------------
 
 
@@ -136,6 +150,19 @@ def color_triple_loads(spark: SparkSession, base_dir: str, colors: int = 3) -> D
     return g.color_triple_loads(_simple(spark, base_dir), colors, r.a, r.b)
 
 
+# --- clustering ----------------------------------------------------------------
+
+
+def vertex_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Triangles through every vertex, and the share of its neighbour pairs that are linked."""
+    return t.vertex_clustering(_simple(spark, base_dir))
+
+
+def truss_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every edge, the strongest truss that contains it."""
+    return truss_numbers(g.canonical_edges(_edges(spark, base_dir)))
+
+
 # --- triangle counting -----------------------------------------------------------
 
 
