@@ -96,11 +96,11 @@ def test_threshold_admits_whole_batches(spark, threshold):
     assert bt.stream_prefix(lines, threshold).count() == 8
 
 
-def test_prefix_sums_cross_blocks(spark):
+def test_prefix_sums_cross_partitions(spark):
     rnd = random.Random(3)
     ids = sorted(rnd.sample(range(0, 50_000), 400))
     df = spark.createDataFrame([(i, rnd.randint(0, 9)) for i in ids], "batch_id bigint, n bigint")
-    got = {r.batch_id: r.n_before for r in bt.prefix_sums(df, "batch_id", ["n"], block_size=64).collect()}
+    got = {r.batch_id: r.n_before for r in bt.prefix_sums(df, "batch_id", ["n"]).collect()}
     running = 0
     expected = {}
     for r in sorted(df.collect()):
@@ -130,6 +130,19 @@ def test_merge_rejects_different_specs(spark):
         sk.count_sketch_merge(a, c)
 
 
+def test_stored_sketches_are_merged_only_if_equal_in_shape(spark):
+    def stored(values, width=16, rows=ROWS[:3], p=8191):
+        spec = sk.SketchSpec(width, rows, p)
+        return sk.sketch_table(sk.count_sketch(_items(spark, values), spec), spec)
+
+    merged = sk.merge_sketch_table(stored([1, 2, 2]).unionByName(stored([2, 9])))
+    assert sorted(merged.collect()) == sorted(sk.count_sketch(_items(spark, [1, 2, 2, 2, 9]), sk.SketchSpec(16, ROWS[:3])).collect())
+    moved = (HashRow(0, 5, 6, 7, 8), *ROWS[1:3])
+    for other in (stored([9], width=32), stored([9], rows=ROWS[:2]), stored([9], rows=moved), stored([9], p=22091)):
+        with pytest.raises(ValueError, match="cannot merge"):
+            sk.merge_sketch_table(stored([1]).unionByName(other))
+
+
 def test_sketch_equals_exact_f2_without_collisions(spark):
     # With a wide sketch and few items no two items share a cell in any row.
     spec = sk.SketchSpec(8191, ROWS)

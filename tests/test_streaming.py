@@ -9,6 +9,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashRow
 from trisketch.operators import batches as bt
@@ -219,3 +220,33 @@ def test_unreadable_stored_table_is_an_error(spark, scratch_dir):
         fh.write("deliberately not a Parquet file")
     with pytest.raises(Exception):
         sj.read_items(spark, scratch_dir).collect()
+
+
+def test_trends_are_the_same_after_late_batches_replays_and_restarts(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(storage, "FOLD_EVERY", 3)
+    monkeypatch.setattr(storage, "MERGE_KEYS", 2)
+    # Made-up batches of 100 ms. Second 0 has batches 0 to 9, second 1 has 10 to 19, second 3 has 30 to 39.
+    batches = {1: ["7", "7", "x"], 5: ["8"], 12: ["7", "9", "9"], 15: ["9", None], 33: ["7", "-2"], 34: ["7"], 41: ["7", "7"]}
+    orders = {"plain": [1, 5, 12, 15, 33, 34, 41], "late": [33, 34, 1, 41, 15, 34, 12, 33, 5, 5, 1]}
+    found = {}
+    for name, order in orders.items():
+        src, out = os.path.join(scratch_dir, name), os.path.join(scratch_dir, f"{name}-out")
+        os.makedirs(src)
+        for k, batch in enumerate(order):
+            _write(spark, src, f"f{k}", _batch_rows(batch, batches[batch], k))
+            if name == "late" and k % 4 == 3:  # stops and restarts between the batches
+                sj.item_seconds_job(spark, src, out, sj.Trigger(max_files_per_trigger=1))
+        sj.item_seconds_job(spark, src, out, sj.Trigger(max_files_per_trigger=1))
+        rows = sj.read_trending_items(spark, out, top=2).withColumn("second_start", F.unix_seconds("second_start"))
+        found[name] = sorted(map(tuple, rows.collect()))
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert found["late"] == found["plain"]
+    # Item 7 goes from 2 to 1, 9 from 0 to 3; second 2 is empty; in second 4 item 7 stays at 2.
+    assert found["plain"] == [(start + 1, 7, 1, 2), (start + 1, 9, 3, 0), (start + 3, -2, 1, 0), (start + 3, 7, 2, 0), (start + 4, -2, 0, 1)]
+
+
+def test_keys_of_many_micro_batches_lie_in_few_runs():
+    for epoch in [*range(600), 10**6, 10**9 + 7]:
+        runs = [tuple(int(part.split("=")[1]) for part in run.split("-")) for run in storage._key_runs(epoch)]
+        assert len(runs) <= 7 * 11 and sum(size for _, size in runs) == epoch
+        assert all(start + size == after for (start, size), (after, _) in zip(runs, runs[1:]))

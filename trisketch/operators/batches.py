@@ -5,10 +5,8 @@ admission follows a running-total rule: batches are taken in ``batch_id``
 order, and a batch is admitted *whole* while fewer than ``T`` lines lie in
 earlier batches, so the last admitted batch may overshoot ``T``.
 
-Running totals over batches use a two-level prefix sum: batch ids are cut
-into blocks of ``block_size`` consecutive ids, each block is summed with a
-window partitioned by block, and only the per-block totals (one row per
-non-empty block) are summed in order. No window ever spans the whole table.
+Running totals over batches are summed within range partitions of batch ids, and
+each partition adds one number: the total of the partitions before it.
 """
 
 from __future__ import annotations
@@ -17,44 +15,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PRIME
-from trisketch.operators.common import require
+from trisketch.operators.common import materialize, require
 from trisketch.sources.item_stream import LINE_KEY, distinct_lines, parse_stream_lines
 
 DEFAULT_THRESHOLD = 10_000_000
-DEFAULT_BLOCK = 1024
 
 
-def prefix_sums(
-    df: DataFrame,
-    order: str,
-    values: list[str],
-    block_size: int = DEFAULT_BLOCK,
-    inclusive: bool = False,
-) -> DataFrame:
+def prefix_sums(df: DataFrame, order: str, values: list[str], inclusive: bool = False) -> DataFrame:
     """Add ``<value>_before`` (or ``<value>_upto`` when ``inclusive``) running sums in ``order``.
 
-    ``order`` must be unique per row and integral (a batch id).
+    ``order`` must be unique per row. The rows are range-partitioned by it and
+    stored, so that partitions keep their bounds when tasks are repeated. Only
+    the partitions' totals, one row each, are summed across partitions.
     """
-    require(block_size >= 1, "block size must be >= 1")
     suffix = "_upto" if inclusive else "_before"
-    blk = F.floor(F.col(order) / F.lit(block_size)).cast("bigint")
-    with_blk = df.withColumn("_blk", blk)
-    totals = with_blk.groupBy("_blk").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
-    before_blocks = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_blk", *[F.coalesce(F.sum(f"_bt_{v}").over(before_blocks), F.lit(0)).alias(f"_off_{v}") for v in values]
-    )
-    in_block = Window.partitionBy("_blk").orderBy(order)
-    frame = in_block.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    local = with_blk.select(
-        "*", *[F.coalesce(F.sum(v).over(frame), F.lit(0)).alias(f"_loc_{v}") for v in values]
-    )
-    joined = local.join(offsets, "_blk")
-    out = joined.select(
-        *df.columns,
-        *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{v}{suffix}") for v in values],
+    ranged = materialize(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
+    totals = ranged.groupBy("_part").agg(*[F.sum(v).alias(v) for v in values])
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values])
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    local = ranged.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_sum_{v}") for v in values])
+    return local.join(F.broadcast(offsets), "_part").select(
+        *df.columns, *[(F.col(f"_sum_{v}") + F.col(f"_off_{v}")).alias(f"{v}{suffix}") for v in values]
     )
-    return out
 
 
 def batch_sizes(lines: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -67,11 +50,10 @@ def batch_admission(
     sizes: DataFrame,
     threshold: int = DEFAULT_THRESHOLD,
     size_col: str = "n_items",
-    block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """``(batch_id, n_lines, earlier_lines, admitted)`` for every batch of a size table."""
     require(threshold >= 0, "threshold must be >= 0")
-    runs = prefix_sums(sizes.select("batch_id", F.col(size_col).alias("n_lines")), "batch_id", ["n_lines"], block_size)
+    runs = prefix_sums(sizes.select("batch_id", F.col(size_col).alias("n_lines")), "batch_id", ["n_lines"])
     return runs.select(
         "batch_id",
         "n_lines",

@@ -68,7 +68,6 @@ def exact_f2(histogram: DataFrame) -> DataFrame:
 def running_f2_by_batch(
     sizes: DataFrame,
     counts: DataFrame,
-    block_size: int = 1024,
 ) -> DataFrame:
     """``(batch_id, n_items, n_in_range, f2)`` after each batch, in batch order.
 
@@ -91,10 +90,28 @@ def running_f2_by_batch(
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("_n"),
         F.coalesce("_d", F.lit(0.0)).alias("_d"),
     )
-    runs = prefix_sums(joined, "batch_id", ["n_items", "_n", "_d"], block_size, inclusive=True)
+    runs = prefix_sums(joined, "batch_id", ["n_items", "_n", "_d"], inclusive=True)
     return runs.select(
         "batch_id",
         F.col("n_items_upto").cast("bigint").alias("n_items"),
         F.col("_n_upto").cast("bigint").alias("n_in_range"),
         F.col("_d_upto").cast("double").alias("f2"),
     )
+
+
+def largest_changes(counts: DataFrame, period: str, top: int) -> DataFrame:
+    """``(period, item, freq, prev_freq)``: the items whose frequency changed most against the period before.
+
+    ``counts`` holds ``(period, item, freq)`` with whole-numbered periods; items
+    without a row did not occur. Each period with an item, except the earliest,
+    has up to ``top`` rows: the largest changes, ties to the smaller item,
+    without items that did not change.
+    """
+    earliest = counts.agg(F.min(period)).first()[0]
+    now = counts.select(period, "item", "freq", F.lit(0).cast("bigint").alias("prev_freq"))
+    later = counts.select((F.col(period) + 1).alias(period), "item", F.lit(0).cast("bigint").alias("freq"), F.col("freq").alias("prev_freq"))
+    both = now.unionByName(later).groupBy(period, "item").agg(F.sum("freq").alias("freq"), F.sum("prev_freq").alias("prev_freq"))
+    changed = both.where(F.col("freq") != F.col("prev_freq")).join(counts.select(period).distinct(), period, "left_semi")
+    order = Window.partitionBy(period).orderBy(F.desc(F.abs(F.col("freq") - F.col("prev_freq"))), "item")
+    ranked = changed.where(F.col(period) != F.lit(earliest)).withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") <= top).drop("_rank")

@@ -116,9 +116,24 @@ def count_sketch_merge(*sketches: CountSketch, by: Sequence[str] = ()) -> CountS
     return CountSketch(merged, spec)
 
 
-def merge_sketch_table(cells: DataFrame, group: str = "batch_id") -> DataFrame:
-    """Merge a table of many sketches (one per ``group`` value) into one: sum per cell."""
-    return cells.groupBy("row_id", "bucket").agg(F.sum("counter").cast("bigint").alias("counter"))
+def sketch_table(cells: DataFrame, spec: SketchSpec) -> DataFrame:
+    """``cells`` with a column ``spec`` (width, modulus and hash rows), so that stored sketches say how to read them."""
+    spec.check()
+    shape = F.struct(F.lit(spec.width).alias("width"), F.lit(spec.p).alias("p"), hash_rows_literal(list(spec.rows)).alias("rows"))
+    return cells.withColumn("spec", shape)
+
+
+def merge_sketch_table(sketches: DataFrame) -> DataFrame:
+    """``(row_id, bucket, counter)``: all sketches of a :func:`sketch_table` added up, cell by cell.
+
+    The table may hold any number of sketches from any number of writers. It is
+    rejected when their widths, depths, moduli or hash rows differ.
+    """
+    specs = [r.spec for r in sketches.select("spec").distinct().limit(2).collect()]
+    if len(specs) > 1:
+        shapes = " and ".join(f"width {s.width}, depth {len(s.rows)}" for s in specs)
+        raise ValueError(f"cannot merge sketches of different widths, depths or hash rows: {shapes}")
+    return sketches.groupBy("row_id", "bucket").agg(F.sum("counter").alias("counter"))
 
 
 def _cells_side(cells: DataFrame, spec: SketchSpec, keys: list[str]) -> DataFrame:

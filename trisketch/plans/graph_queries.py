@@ -158,6 +158,11 @@ def vertex_clustering(spark: SparkSession, base_dir: str) -> DataFrame:
     return t.vertex_clustering(_simple(spark, base_dir))
 
 
+def triangle_count_by_degree_bucket(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Triangles by the degree range of their largest vertex, to show where hubs concentrate the work."""
+    return nj.triangle_count_by_degree_bucket(_simple(spark, base_dir))
+
+
 def truss_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every edge, the strongest truss that contains it."""
     return truss_numbers(g.canonical_edges(_edges(spark, base_dir)))

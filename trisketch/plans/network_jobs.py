@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.common import materialize
@@ -39,6 +39,31 @@ def dataset_network_statistics(edges: DataFrame) -> DataFrame:
     )
 
 
+def triangle_count_by_degree_bucket(simple: DataFrame) -> DataFrame:
+    """``(min_degree, n_vertices, neighbor_pairs, triangles)`` for each degree range that holds a vertex.
+
+    Ranges double: 1, 2 to 3, 4 to 7 and so on, named by their lower end. A
+    triangle counts in the range of its highest degree. ``neighbor_pairs`` are
+    the pairs of neighbours of the range's vertices.
+    """
+    degrees = materialize(simple.select(F.explode(F.array("u", "v")).alias("_x")).groupBy("_x").agg(F.count(F.lit(1)).alias("_d")))
+
+    def bucket(degree: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(degree)) - 1).alias("min_degree")
+
+    ends = simple
+    for end in ("u", "v"):
+        ends = ends.join(degrees.select(F.col("_x").alias(end), F.col("_d").alias(f"_d{end}")), end)
+    higher = materialize(ends.select("u", "v", F.greatest("_du", "_dv").alias("top")))
+    found = list_triangles(higher, carry=["top"]).select(F.greatest("top_xy", "top_xz", "top_yz").alias("_d"))
+    nothing = F.lit(0).cast("bigint")
+    vertices = degrees.select(bucket("_d"), F.lit(1).alias("_v"), (F.col("_d") * (F.col("_d") - 1) / 2).cast("bigint").alias("_p"), F.lit(0).alias("_t"))
+    rows = vertices.unionByName(found.select(bucket("_d"), F.lit(0).alias("_v"), nothing.alias("_p"), F.lit(1).alias("_t")))
+    return rows.groupBy("min_degree").agg(
+        F.sum("_v").alias("n_vertices"), F.sum("_p").alias("neighbor_pairs"), F.sum("_t").alias("triangles")
+    )
+
+
 def triangle_closure_by_year(links: DataFrame) -> DataFrame:
     """``(year, new_links, closed_triangles)`` for each year in which a link of ``links`` (``src, dst, year``) starts.
 

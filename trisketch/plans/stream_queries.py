@@ -30,7 +30,7 @@ DEPTH, WIDTH = 5, 64
 THRESHOLD = 10_000_000
 TOP_K = 10
 # Version of the streaming plans' state layout; a new version starts from a fresh checkpoint folder.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,11 +161,10 @@ def sketch_by_batch(spark: SparkSession, base_dir: str, depth: int = DEPTH, widt
 
 
 def count_sketch_merge(spark: SparkSession, base_dir: str, depth: int = DEPTH, width: int = WIDTH) -> DataFrame:
-    """Per-batch sketches merged cell by cell; equals the sketch of the whole stream."""
+    """Stored per-batch sketches merged cell by cell; equals the sketch of the whole stream."""
     spec = _spec(spark, base_dir, depth, width)
-    per_batch = sketch_by_batch(spark, base_dir, depth, width)
-    merged = sk.count_sketch_merge(sk.CountSketch(per_batch.drop("batch_id"), spec))
-    return merged.cells
+    stored = materialize(sk.sketch_table(sketch_by_batch(spark, base_dir, depth, width), spec))
+    return sk.merge_sketch_table(stored)
 
 
 def sketch_item_squares(spark: SparkSession, base_dir: str, depth: int = DEPTH, width: int = WIDTH) -> DataFrame:
@@ -282,3 +281,10 @@ def stream_sketch_job(
     return sj.stream_sketch_job(
         spark, table_path(base_dir, "stream_lines"), out, rows, depth, width, left, right, threshold
     )
+
+
+def trending_items_job(spark: SparkSession, base_dir: str, top: int = TOP_K) -> DataFrame:
+    """For each second of stream time, the items whose frequency changed most against the second before."""
+    out = _folder(spark, "trending_items_job", base_dir)
+    sj.item_seconds_job(spark, table_path(base_dir, "stream_lines"), out)
+    return sj.read_trending_items(spark, out, top)

@@ -101,7 +101,6 @@ def config_histograms(
     sizes: DataFrame,
     counts: DataFrame,
     configs: Sequence[StreamConfig],
-    block_size: int = 1024,
 ) -> tuple[DataFrame, DataFrame]:
     """Per setting: admitted stream length ``(config_id, n_items)`` and histogram ``(config_id, item, freq)``.
 
@@ -120,7 +119,7 @@ def config_histograms(
         sized = sizes.select("batch_id", "n_items", F.lit(0).cast("bigint").alias("_before"))
         tagged_counts = in_span.select("item", "freq", F.lit(0).cast("bigint").alias("_before"))
     else:
-        sized = prefix_sums(sizes.select("batch_id", "n_items"), "batch_id", ["n_items"], block_size).withColumnRenamed(
+        sized = prefix_sums(sizes.select("batch_id", "n_items"), "batch_id", ["n_items"]).withColumnRenamed(
             "n_items_before", "_before"
         )
         tagged_counts = in_span.join(sized.select("batch_id", "_before"), "batch_id").select("item", "freq", "_before")

@@ -51,22 +51,15 @@ def parse_stream_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def stream_items(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """``(batch_id, line_no, item)`` for every line that is an item."""
-    base = distinct_lines(lines) if dedupe else lines
-    return (
-        parse_stream_lines(base)
-        .where(F.col("reason").isNull())
-        .select("batch_id", "line_no", "item")
-    )
+    items = parse_stream_lines(lines).where(F.col("reason").isNull()).select("batch_id", "line_no", "item")
+    # Copies are equal in every column, so they are dropped after parsing and no text is shuffled.
+    return distinct_lines(items) if dedupe else items
 
 
 def malformed_stream_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Quarantine: ``(batch_id, line_no, line, reason)`` for every line that is not an item."""
-    base = distinct_lines(lines) if dedupe else lines
-    return (
-        parse_stream_lines(base)
-        .where(F.col("reason").isNotNull())
-        .select("batch_id", "line_no", "line", "reason")
-    )
+    bad = parse_stream_lines(lines).where(F.col("reason").isNotNull()).select("batch_id", "line_no", "line", "reason")
+    return distinct_lines(bad) if dedupe else bad
 
 
 def stream_source(

@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import DEFAULT_PRIME, HashRow
-from trisketch.operators.batches import prefix_sums
-from trisketch.operators.frequency import range_filter
+from trisketch.operators.frequency import largest_changes, range_filter
 from trisketch.operators.sketch import SketchSpec, count_sketch
 from trisketch.plans.stream_reports import stream_report
 from trisketch.sources.item_stream import LINE_KEY, parse_stream_lines, stream_source
@@ -39,6 +38,7 @@ COUNTS_SCHEMA = "batch_id bigint, item bigint, freq bigint"
 QUARANTINE_SCHEMA = "batch_id bigint, line_no int, line string, reason string"
 ITEMS_SCHEMA = "batch_id bigint, line_no int, item bigint"
 HISTOGRAM_SCHEMA = "item bigint, freq bigint"
+SECONDS_SCHEMA = "second bigint, item bigint, freq bigint"
 SKETCH_SCHEMA = "row_id int, bucket int, counter bigint"
 
 
@@ -86,15 +86,22 @@ def _run_lines(
     trigger: Trigger,
     write: Callable[[DataFrame, int], None],
     reached: threading.Event | None = None,
+    also: Sequence[str] = (),
 ):
-    """Give ``write`` the parsed lines of each micro-batch that no earlier one held."""
+    """Give ``write`` the parsed lines of each micro-batch that no earlier one held.
+
+    They come with the columns ``also`` of the source. Lines are parsed before
+    they are compared, so only the text of those that are no items is shuffled.
+    """
     raw = stream_source(spark, source, _source_schema(spark, source), trigger.max_files_per_trigger)
     keys = os.path.join(out_dir, "keys", name)
 
     def handle(df: DataFrame, epoch_id: int) -> None:
         if reached is not None and reached.is_set():
             raise ThresholdReached
-        parsed = parse_stream_lines(unseen_lines(df.select(*LINE_KEY, "line"), keys, epoch_id)).persist()
+        lines = parse_stream_lines(df.select(*LINE_KEY, "line", *also))
+        short = lines.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        parsed = unseen_lines(short, keys, epoch_id).persist()
         try:
             write_keys(parsed, keys, epoch_id)
             write(parsed, epoch_id)
@@ -139,10 +146,10 @@ def _write_batch_tables(
 ) -> None:
     """Store one micro-batch: line counts per batch, item counts per batch and (optionally) the quarantine.
 
-    With a threshold, item counts are kept only for batches that can still be
-    admitted: earlier lines only grow as late batches arrive, so a batch with
-    at least ``threshold`` earlier lines now is never admitted later. Once as
-    many lines are stored, ``reached`` is set.
+    With a threshold, item counts are not stored once ``threshold`` lines lie
+    before all batches of the micro-batch: earlier lines only grow as late
+    batches arrive, so these are never admitted. Once as many lines are stored,
+    ``reached`` is set.
     """
     spark = parsed.sparkSession
     parsed = parsed.persist()
@@ -155,9 +162,9 @@ def _write_batch_tables(
             .agg(F.count(F.lit(1)).cast("bigint").alias("freq"))
         )
         if threshold is not None:
-            known = read_batch_sizes(spark, out_dir)
-            before = prefix_sums(known, "batch_id", ["n_items"]).where(F.col("n_items_before") < F.lit(threshold))
-            counts = counts.join(before.select("batch_id"), "batch_id", "left_semi")
+            first = sizes.agg(F.min("batch_id")).first()[0]
+            before = read_batch_sizes(spark, out_dir).where(F.col("batch_id") < F.lit(first)).agg(F.sum("n_items")).first()[0]
+            counts = counts.where(F.lit((before or 0) < threshold))
         write_epoch(counts, os.path.join(out_dir, "counts"), epoch_id)
         if quarantine:
             bad = parsed.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "line", "reason")
@@ -296,6 +303,33 @@ def read_sketch(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_running(spark, os.path.join(out_dir, "sketch"), SKETCH_SCHEMA, "counter")
 
 
+# --- trends ---------------------------------------------------------------------
+
+
+def item_seconds_job(spark: SparkSession, source: str, out_dir: str, trigger: Trigger = Trigger()):
+    """Keep ``seconds/`` – the frequency of every item in every second of stream time – updated batch by batch.
+
+    A line belongs to the second of its ``batch_time``, so a batch that lands
+    late adds to a past second and thereby corrects it.
+    """
+
+    def write(parsed: DataFrame, epoch_id: int) -> None:
+        items = parsed.where(F.col("reason").isNull() & F.col("batch_time").isNotNull())
+        added = items.groupBy(F.unix_seconds("batch_time").alias("second"), "item").agg(F.count(F.lit(1)).alias("freq"))
+        write_increment(added, os.path.join(out_dir, "seconds"), epoch_id, SECONDS_SCHEMA, "freq")
+
+    return _run_lines(spark, source, out_dir, "seconds", trigger, write, also=["batch_time"])
+
+
+def read_trending_items(spark: SparkSession, out_dir: str, top: int = 10) -> DataFrame:
+    """``(second_start, item, freq, prev_freq)``: the ``top`` changes of every second, as known by now.
+
+    It may be read while the job runs; late batches change what it says about the past.
+    """
+    counts = read_running(spark, os.path.join(out_dir, "seconds"), SECONDS_SCHEMA, "freq")
+    return largest_changes(counts, "second", top).withColumn("second", F.timestamp_seconds("second")).withColumnRenamed("second", "second_start")
+
+
 # --- bounded report ------------------------------------------------------------
 
 
