@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,7 +29,7 @@ OPEN_WINDOWS = 32
 FAN_IN = 16
 #: Distinct word parts whose ids a Python worker remembers.
 KNOWN_PARTS = 400_000
-_SPACE, _LATIN = " \\t\\n\\v\\f\\r", "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_SPACE, _LATIN = " \\t\\n\\v\\f\\r", "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _WORD = re.compile(f"[^{_SPACE}]+")
 _PART = re.compile(f"[^{_SPACE}{_LATIN}]*[{_LATIN}]+|[^{_SPACE}{_LATIN}]+")
 #: Characters that may combine with the one before or change with it in lower case.
@@ -48,7 +49,8 @@ class PartTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         # A part of Latin letters in lower case is a single run already, so only the merges are left to do.
         self.merges = Tokenizer(self.tokenizer.model)
-        self.merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        runs = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), runs])
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -62,9 +64,14 @@ class PartTokenizer:
                 self.known.clear()
             new = {p for p in parts if p not in self.known}
             letters = [p for p in new if latin and p.isalpha()]
-            for tokenizer, some in ((self.merges, letters), (self.tokenizer, list(new.difference(letters)))):
-                for part, coded in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                    self.known[part] = array("I", coded.ids).tobytes()
+            others = list(new.difference(letters))
+            for part, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+                self.known[part] = array("I", coded.ids).tobytes()
+            if letters:  # encoded as one text, which costs less than a call for each
+                whole = self.merges.encode(" ".join(letters), add_special_tokens=False)
+                ids = array("I", whole.ids).tobytes()
+                ends = (4 * np.cumsum(np.bincount(whole.word_ids, minlength=len(letters)))).tolist()
+                self.known.update((part, ids[start:end]) for part, start, end in zip(letters, [0, *ends], ends))
             return b"".join(map(self.known.__getitem__, parts))
 
 
