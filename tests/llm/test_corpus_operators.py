@@ -251,6 +251,20 @@ def test_packed_pieces_hold_every_token_once(docs, empty):
     assert packing.pack(empty, path, end_id=2).count() == 0
 
 
+def test_token_ids_of_odd_texts_equal_the_whole_tokenizer(monkeypatch):
+    import os
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, rng = packing.Tokenizer.from_file(path), random.Random(9)
+    monkeypatch.setattr(packing, "KNOWN_PARTS", 500)
+    letters = ["a", "B", "ß", "İ", "é", "e\u0301", "ǅ", "ª", "µ", "×", "1", "٣", "'s", "'", " ", "\n", "\u00a0", "\u2003", "-", "<|", "endoftext|>", "語", "\U0001f600", "\ufffd", "\x00", "ŉ", "st"]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(3000)]
+    texts += [" ".join("".join(rng.choices("abcdefgéö", k=rng.randrange(1, 12))) for _ in range(200)) for _ in range(20)]
+    parts = packing.PartTokenizer(path)
+    for text in texts:
+        assert np.frombuffer(parts.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_derived_records_refer_to_their_source(spark):
     page = "<html lang=en><title>A &amp; B</title><script>no</script><p>Hi<b>!</b><p>There <a href='/x'>you</a></html>"
     columns = "record_id string, target_uri string, date string, http_headers string, payload string"
@@ -259,7 +273,52 @@ def test_derived_records_refer_to_their_source(spark):
     meta, text = (next(r for r in found if r.source_id == "urn:a" and r.warc_type == t) for t in ("metadata", "conversion"))
     assert text.block == "Hi!\nThere you" and text.concurrent_to == meta.record_id and text.refers_to == meta.refers_to == "urn:a"
     assert meta.block == "title: A & B\r\nlanguage: en\r\noutlink: http://e.example/x\r\n"
-    assert meta.headers["X-Source-Server"] == "s" and text.source_digest == warc.digest(page.encode()) and len(found) == 4
+    assert ("X-Source-Server", "s") in map(tuple, meta.headers) and text.source_digest == warc.digest(page.encode()) and len(found) == 4
+
+
+def test_derived_records_keep_all_headers_and_paragraphs(spark):
+    http = "HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nX-Odd: x: y"
+    row = ("urn:a", "http://e.example/", "", http, "<p>one\ntwo&#10;three</p>four<br>five")
+    columns = "record_id string, target_uri string, date string, http_headers string, payload string"
+    found = warc.derive_records(spark.createDataFrame([row, row], columns)).collect()
+    expected = [("X-Source-Status", "HTTP/1.1 200 OK"), ("X-Source-Set-Cookie", "a=1"), ("X-Source-Set-Cookie", "b=2"), ("X-Source-X-Odd", "x: y")]
+    assert len(found) == 4 and all([tuple(h) for h in r.headers][-4:] == expected for r in found)
+    assert all(bytes(r.record).count(b"\r\nX-Source-Set-Cookie: ") == 2 for r in found)
+    assert {r.block for r in found if r.warc_type == "conversion"} == {"one two three\nfour\nfive"}
+    assert warc.derive_records(spark.createDataFrame([], columns)).count() == 0
+
+
+def test_repeated_messages_count_once(spark):
+    rows = [(1, 1, None, "user", "root", 0.0), (1, 2, 1, "assistant", "reply", 0.5), (1, 3, 2, "user", "end", None)]
+    messages = spark.createDataFrame([*rows, *rows[:2], rows[0]], "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    found = chat.format_conversations(chat.best_paths(messages, 3)).collect()
+    assert [chat.parse_conversation(r.formatted) for r in found] == [[("user", "root"), ("assistant", "reply"), ("user", "end")]]
+
+
+def test_groups_at_a_cut_stay_together(spark):
+    # Groups of 1 to 90 rows and one larger than a shard, with null sizes and a repeated row.
+    rows = [(g, g * 1000 + k, 10 if k else None) for g in range(90) for k in range(g + 1)] + [(200, k, 10) for k in range(1500)] + [(3, 3001, 10)]
+    table = spark.createDataFrame(rows, "name long, id long, size long").repartition(5)
+    shards = sharding.shard_by_bytes(table, F.col("size"), [F.col("name"), F.col("id")], 6, group_by=F.col("name")).collect()
+    assert sorted((r.name, r.id, r.size or 0) for r in shards) == sorted((g, i, s or 0) for g, i, s in rows)
+    assert all(len({r.shard for r in shards if r.name == g}) == 1 for g in range(90))
+    share = sum(s or 0 for _, _, s in rows) / 6
+    for shard in range(6):
+        own = [r for r in shards if r.shard == shard]
+        assert sorted(r.slot for r in own) == list(range(len(own)))
+        assert abs(sum(r.size or 0 for r in own) - share) <= 900
+
+
+def test_rows_without_id_keep_their_unique_text(spark):
+    """Among thousands of texts without id, only repeated passages go, and whole characters if asked."""
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdé") for _ in range(150))
+    texts = ["".join(rng.choice("ghijklmnop") for _ in range(30)) + (passage if k % 500 == 0 else "") + "ü" * (k % 3) for k in range(4000)]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(7, t + "z" * 60) for t in texts[:20]], "doc_id long, text string")
+    rows = suffix_dedup.remove_repeats(docs, whole_characters=True).collect()
+    changed = [r for r in rows if bytes(r.kept).decode() != r.text]
+    assert len(changed) == 8 and all(passage in r.text for r in changed)
+    assert sum(r.doc_id == 7 for r in changed) == 1
 
 
 def test_workspace_drops_only_its_tables(spark):

@@ -45,7 +45,7 @@ def parse_conversation(formatted: str) -> list[tuple[str, str]]:
 def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """Messages of the highest-ranked root-to-leaf paths of each reply tree.
 
-    ``messages`` has ``tree_id``, ``message_id`` (unique in its tree),
+    ``messages`` has ``tree_id``, ``message_id`` (one message of its tree),
     ``parent_id`` (null for a root), ``role``, ``text`` and ``score``. Each
     round joins the messages with themselves and doubles the distance that a
     message's pointer spans, so a tree of depth d takes log2(d) rounds. The
@@ -57,18 +57,21 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     Returns ``tree_id, path_rank, leaf_id, path_score, depth`` (from 0) and
     ``role, text``. Messages whose ``tree_id`` or ``message_id`` is null are
     left out; a message whose parent is missing starts a tree of its own; null
-    scores count as 0. Messages that reply to each other in a circle have no
+    scores count as 0. A message stored more than once counts once, with the
+    smallest of its parents and texts. Messages that reply to each other in a circle have no
     root and raise an error.
     """
     work = Workspace(messages.sparkSession)
     nodes = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
-    ids = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
+    own = F.min(F.struct("parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))).alias("own")
+    once = nodes.groupBy("tree_id", "message_id").agg(own).select("tree_id", "message_id", "own.*")
+    ids = once.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     linked = work.store(
-        nodes.join(ids, ["tree_id", "parent_id"], "left").select(
+        once.join(ids, ["tree_id", "parent_id"], "left").select(
             "tree_id",
             "message_id",
             F.when(F.col("known"), F.col("parent_id")).alias("up"),
-            F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"),
+            F.col("score").alias("total"),
             F.lit(1).cast("long").alias("length"),
         )
     )
@@ -111,7 +114,9 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         )
         chosen = work.store(chosen.unionByName(above))
     texts = nodes.select("tree_id", "message_id", "role", "text")
-    return chosen.join(texts, ["tree_id", "message_id"]).drop("message_id")
+    placed = chosen.join(texts, ["tree_id", "message_id"]).groupBy("tree_id", "message_id", "path_rank", "leaf_id", "path_score", "depth")
+    said = placed.agg(F.min(F.struct("role", "text")).alias("said"))
+    return said.select("tree_id", "path_rank", "leaf_id", "path_score", "depth", "said.*")
 
 
 def format_conversations(paths: DataFrame, trained_role: str = "assistant") -> DataFrame:

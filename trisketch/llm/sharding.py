@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.storage import Workspace, unpack, whole_rows
 
-#: A group is moved whole to one side of a cut if it holds at most this share of a shard.
-GROUP_SHARE = 0.01
-
 
 def shard_by_bytes(
     rows: DataFrame,
@@ -27,10 +24,10 @@ def shard_by_bytes(
     give every row its global byte offset. A row belongs to the shard in whose
     equal share of the total it starts.
 
-    ``group_by`` names the leading part of the order. A group that a cut would
-    split goes whole to the earlier shard unless it is larger than
-    ``GROUP_SHARE`` of a shard; larger groups are split, so that no hot group
-    unbalances the shards.
+    ``group_by`` names the leading part of the order. A cut that would split a
+    group moves to the nearer end of it, so each group lies in one shard. Only
+    groups larger than a whole shard are split, which no cut can avoid without
+    unbalancing the shards.
 
     Adds ``shard`` (int, from 0) and ``slot`` (long, gapless from 0 in each
     shard), replacing columns of those names. Null or negative sizes count as
@@ -73,18 +70,20 @@ def shard_by_bytes(
         "bytes",
         "group",
         "total",
+        (F.col("bytes_before") + F.col("bytes_to") - F.col("bytes")).alias("start"),
         (F.col("rows_before") + F.col("rows_to")).alias("rank"),
         F.when(F.col("total") > 0, F.least(share, F.lit(shards - 1))).otherwise(0).cast("int").alias("shard"),
     )
     if group_by is not None:
         # The group at the head of a shard is the only one that its cut can split.
         heads = placed.groupBy("shard").agg(F.min_by("group", "rank").alias("group")).select("group").distinct()
-        small = F.sum("bytes") * shards <= F.max("total") * GROUP_SHARE
+        # The cut lies at the nearer end if the whole group follows its middle.
+        middle = F.expr(f"({shards} * (2 * min(start) + sum(bytes))) div (2 * max(total))")
         moved = (
             placed.join(F.broadcast(heads), "group")
             .groupBy("group")
-            .agg(F.min("shard").alias("whole"), small.alias("small"))
-            .where("small")
+            .agg(F.least(middle, F.lit(shards - 1)).cast("int").alias("whole"), (F.sum("bytes") * shards <= F.max("total")).alias("fits"))
+            .where("fits AND whole IS NOT NULL")
             .select("group", "whole")
         )
         placed = placed.join(F.broadcast(moved), "group", "left").withColumn("shard", F.coalesce("whole", "shard"))

@@ -21,9 +21,9 @@ ANCHOR = 36
 BUCKET_ANCHORS = 1_000_000
 #: Passages around an anchor with more kinds of runs than this are compared one by one, dealt by their own bytes.
 CROWDED = 1_000
-_ENTRY = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("tag", "<u2"), ("start", "<u4"), ("count", "u1")])
+_ENTRY = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("tag", "<i8"), ("start", "<u4"), ("count", "u1")])
 _NULL_ID = -(1 << 63)
-_KEY = "doc long, tag int"
+_KEY = "doc long, tag long"
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -231,7 +231,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
         return pd.DataFrame(found | {"again": again[kept], "bucket": to})
 
     dealt = docs.mapInArrow(deal, "bucket long, entries binary")
-    of = "of_doc long, of_tag int, of_start long"
+    of = "of_doc long, of_tag long, of_start long"
     runs = work.store(dealt.groupBy("bucket").applyInPandas(match, f"{_KEY}, start long, count long, {of}, again boolean, bucket long"))
 
     by_text = runs.where("again").groupBy("doc", "tag").agg(F.sort_array(F.collect_list(F.struct("start", "count", "of_doc", "of_tag", "of_start"))).alias("runs"))
@@ -305,7 +305,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
     return runs.where("again").select(*settled.columns).unionByName(settled)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, more) without the bytes of passages that occur earlier.
 
     A byte goes if it lies in a string of ``LENGTH`` bytes that also starts
@@ -317,15 +317,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     hash and compared byte by byte. The rest is settled by sorting the suffixes
     around each anchor.
 
-    Adds ``kept`` (the remaining bytes, which may split a character) and
+    Adds ``kept`` (the remaining bytes) and
     ``removed`` (start and end of each maximal removed run, in bytes),
-    replacing columns of those names. A null text counts as empty. A null
-    ``doc_id`` comes before all others. Rows of equal ``doc_id`` and text are one
-    document stored more than once and get the same result.
+    replacing columns of those names. A cut may split a character; with
+    ``whole_characters`` such a character goes too, so that the rest is text. A null text counts as empty. A null
+    ``doc_id`` comes before all others. Different texts of one ``doc_id``, or without any,
+    are different documents, in an order of their own. Rows of equal ``doc_id`` and text
+    are one document stored more than once and get the same result.
     """
     work = Workspace(docs.sparkSession)
     doc, tag, runs = free_names(docs, "run_doc", "run_tag", "runs")
-    key = {doc: F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)), tag: F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int")}
+    key = {doc: F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)), tag: F.xxhash64("text")}
     keyed = docs.withColumns(key)
     spans = repeated_spans(keyed.select(F.col(doc).alias("doc"), F.col(tag).alias("tag"), "text"), work)
     grouped = spans.groupBy(F.col("doc").alias(doc), F.col("tag").alias(tag)).agg(F.collect_list(F.struct("start", "count")).alias(runs))
@@ -342,6 +344,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + counts + LENGTH - 1, -1)
                 gone = np.cumsum(change)[:-1] > 0
+                if whole_characters and gone.any():
+                    first = np.flatnonzero(text & 0xC0 != 0x80)
+                    gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(text))))
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
                 kept.append(text[~gone].tobytes())
                 removed.append([{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 DERIVED = (
     "source_id string, record_id string, warc_type string, refers_to string, concurrent_to string, target_uri string, "
-    "content_type string, block_digest string, source_digest string, headers map<string,string>, block string, record binary"
+    "content_type string, block_digest string, source_digest string, headers array<struct<name:string,value:string>>, block string, record binary"
 )
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -41,8 +41,17 @@ def page_text(page: str) -> str:
     def gap(tag: re.Match) -> str:
         return "\n" if tag[1] and tag[1].lstrip("/").lower() in _BLOCKS else ""
 
-    lines = html.unescape(_TAG.sub(gap, _HIDDEN.sub("", page))).split("\n")
-    return "\n".join(line for line in (" ".join(x.split()) for x in lines) if line)
+    # Line feeds of the source are white space like any other; only block elements break lines.
+    lines = _TAG.sub(gap, _HIDDEN.sub("", page).replace("\n", " ")).split("\n")
+    return "\n".join(line for line in (" ".join(html.unescape(x).split()) for x in lines) if line)
+
+
+def source_headers(http: str) -> list[tuple[str, str]]:
+    """The status line and all headers of a response, in order, named as its derived records carry them."""
+    lines = http.splitlines()
+    status = [("X-Source-Status", line.strip()) for line in lines[:1] if line.startswith("HTTP/")]
+    pairs = [line.split(":", 1) for line in lines[len(status) :] if ":" in line]
+    return status + [(f"X-Source-{name.strip()}", value.strip()) for name, value in pairs]
 
 
 def page_fields(page: str, base: str) -> list[tuple[str, str]]:
@@ -59,9 +68,9 @@ def page_fields(page: str, base: str) -> list[tuple[str, str]]:
     return fields
 
 
-def write_record(headers: dict[str, str], block: bytes) -> bytes:
+def write_record(headers: list[tuple[str, str]], block: bytes) -> bytes:
     """A WARC 1.1 record."""
-    head = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in headers.items())
+    head = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in headers)
     return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
@@ -69,11 +78,11 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """A metadata and a conversion record for each response record.
 
     ``responses`` has ``record_id`` (a URI such as ``urn:uuid:...``),
-    ``target_uri``, ``date`` (ISO 8601 text), ``http_headers`` (lines
-    ``name: value``) and ``payload`` (the decoded HTML). Both records refer to
+    ``target_uri``, ``date`` (ISO 8601 text), ``http_headers`` (a
+    status line, if known, and lines ``name: value``) and ``payload`` (the decoded HTML). Both records refer to
     the response by ``WARC-Refers-To``, and the conversion names the metadata
     as ``WARC-Concurrent-To``. Both carry the digest of the source payload and
-    the source's HTTP headers (``X-Source-*``). The metadata block lists title,
+    the source's status line and HTTP headers (``X-Source-*``), repeated ones too. The metadata block lists title,
     language and outgoing links; the conversion block is the visible text.
     Record ids depend only on the source id, the type and the source digest, so a rerun gives
     the same records.
@@ -90,8 +99,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
             for source_id, uri, date, http, page in batch.itertuples(index=False):
                 source_digest = digest(page.encode())
                 ids = {t: f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {t} {source_digest}')}" for t in ("metadata", "conversion")}
-                pairs = (line.split(":", 1) for line in http.splitlines() if ":" in line)
-                carried = {f"X-Source-{k.strip()}": v.strip() for k, v in pairs}
+                carried = source_headers(http)
                 fields = "".join(f"{k}: {v}\r\n" for k, v in page_fields(page, uri))
                 for kind, content, block in (("metadata", "application/warc-fields", fields), ("conversion", "text/plain; charset=utf-8", page_text(page))):
                     coded = block.encode()
@@ -105,13 +113,13 @@ def derive_records(responses: DataFrame) -> DataFrame:
                         "Content-Length": str(len(coded)),
                         "WARC-Block-Digest": digest(coded),
                         "X-Source-Payload-Digest": source_digest,
-                        **carried,
                     }
                     linked = ids["metadata"] if kind == "conversion" else None
                     if linked:
                         headers["WARC-Concurrent-To"] = f"<{linked}>"
+                    listed = [*headers.items(), *carried]
                     rows.append(
-                        (source_id, ids[kind], kind, source_id, linked, uri, content, headers["WARC-Block-Digest"], source_digest, headers, block, write_record(headers, coded))
+                        (source_id, ids[kind], kind, source_id, linked, uri, content, headers["WARC-Block-Digest"], source_digest, [{"name": k, "value": v} for k, v in listed], block, write_record(listed, coded))
                     )
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in DERIVED.split(", ")])
 
