@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trisketch.llm import decontamination, jaccard_join, packing, suffix_dedup, toxicity
 from trisketch.llm.queries import table, toxicity_weights
-from trisketch.llm.storage import Workspace, free_names
+from trisketch.llm.storage import Workspace, free_names, unpack, whole_rows
 
 #: Documents with at least this probability of being toxic are rejected.
 TOXIC = 0.3
@@ -21,10 +21,15 @@ TOXIC = 0.3
 PASSAGE = 10
 
 
+def _boxed(docs: DataFrame) -> DataFrame:
+    """``row`` (all columns, out of reach of those that an operator adds), ``doc_id`` and ``text``."""
+    return docs.select(whole_rows(docs).alias("row"), "doc_id", "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model of all labels does not take for toxic."""
-    scored = toxicity.score(docs, toxicity_weights(spark, folder))
-    return scored.where(F.col("score") < TOXIC).select(*docs.columns)
+    scored = toxicity.score(_boxed(docs), toxicity_weights(spark, folder), ["row"])
+    return scored.where(F.col("score") < TOXIC).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,10 +48,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those of which nothing is left go."""
-    cut = suffix_dedup.remove_repeats(docs)
+    cut = suffix_dedup.remove_repeats(_boxed(docs), whole_characters=True)
     whole = F.size("removed") == 0
-    text = F.when(whole, F.col("text")).otherwise(F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
-    return cut.where(whole | (F.octet_length("kept") > 0)).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = cut.where(whole | (F.octet_length("kept") > 0)).withColumn("left", F.when(whole, F.col("text")).otherwise(F.col("kept").cast("string")))
+    return unpack(left, "row", text=F.col("left"), n_chars=F.length("left").cast("long")).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +60,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
     Shorter items, such as a name or a yes, also occur in clean documents and reject none.
     """
     long = F.size(decontamination.words_of(F.col("text"))) >= PASSAGE
-    return decontamination.drop_contaminated(docs, table(spark, folder, "benchmark").where(long), PASSAGE)
+    return decontamination.drop_contaminated(_boxed(docs), table(spark, folder, "benchmark").where(long), PASSAGE).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
