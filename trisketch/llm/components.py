@@ -26,7 +26,9 @@ def connected_components(links: DataFrame, work: Workspace, rounds: int | None =
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a")
         stars = small.select("a", F.col("m").alias("b")).unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
-        edges = work.store(stars.distinct())
+        redrawn = work.store(stars.distinct())
+        work.drop(edges)
+        edges = redrawn
         done += 1
         if rounds:
             continue

@@ -21,6 +21,8 @@ GROUPS = 256
 COUNTER_BITS = 18
 #: Entries that one task compares when it looks for shared shingles.
 BUCKET_ENTRIES = 500_000
+#: Entries that a task holds before it sends them on.
+FLUSH_ENTRIES = 250_000
 #: Size of the bitmap that tells which documents may have a link (16 MB).
 FILTER_BITS = 27
 #: Points of a leaf and children of a node of the tree.
@@ -171,7 +173,7 @@ def shared_shingle_groups(docs: DataFrame, counts: np.ndarray, buckets: int, wor
             sizes = np.bincount(owners, minlength=rows.num_rows)
             rare = rare_shingles(found, owners, sizes, shared.value)
             held.append(np.column_stack([found[rare], set_keys(found, sizes).view(np.uint64)[owners[rare]]]))
-            if sum(map(len, held)) > 1_000_000:
+            if sum(map(len, held)) > FLUSH_ENTRIES:
                 yield flush()
         yield flush()
 
@@ -257,7 +259,10 @@ def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
     ends = work.store(near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
     few = sets.join(ends, "set_key", "left_semi")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return near.join(side("a", "shingles", sets=few), "a").join(side("b", "shingles", sets=few), "b").where(shared * 9 >= F.col("needed")).select("a", "b").distinct()
+    both = near.join(side("a", "shingles", sets=few), "a").join(side("b", "shingles", sets=few), "b")
+    linked = work.store(both.where(shared * 9 >= F.col("needed")).select("a", "b").distinct())
+    work.drop(near, ends)
+    return linked
 
 
 def search_blocks(placed: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
@@ -317,9 +322,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession)
     table, counts = shingle_table(docs, work)
-    members = shared_shingle_groups(docs, counts, int(counts.sum()) // 5 // BUCKET_ENTRIES + 1, work)
-    chosen = work.store(linkable_sets(table, members))
-    members = work.store(members.select("block", "set_key").distinct().join(chosen, "set_key", "left_semi"))
+    groups = shared_shingle_groups(docs, counts, int(counts.sum()) // 5 // BUCKET_ENTRIES + 1, work)
+    chosen = work.store(linkable_sets(table, groups))
+    members = work.store(groups.select("block", "set_key").distinct().join(chosen, "set_key", "left_semi"))
+    work.drop(groups)
     sets = sets_with_points(docs, chosen, work)
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     parts = chosen.select("set_key", F.col("set_key").alias("component"))
@@ -334,6 +340,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     pairs = search_blocks(members.join(parts, "set_key"), sets, work)
     parts = _parts(chosen, work.store(links.unionByName(verified(pairs, sets, work))), work)
+    work.drop(sets, members)  # no later step reads them
 
     known = table.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     grouped = known.join(parts, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))

@@ -19,7 +19,9 @@ _LOWER[65:91] += 32
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Texts are hashed in blocks of about this many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: Texts that are converted at once.
+BLOCK_ROWS = 500
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -39,7 +41,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
 
     Null texts are empty. There is one offset more than texts.
     """
-    for batch in batches:
+    for batch in (whole.slice(at, BLOCK_ROWS) for whole in batches for at in range(0, whole.num_rows, BLOCK_ROWS)):
         texts = pc.fill_null(batch[column].cast(pa.large_string()), "")
         ends = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))])
         at = 0
