@@ -58,6 +58,18 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_tree_alone_finds_all_near_duplicates(docs, monkeypatch):
+    expected = {tuple(r) for r in jaccard_join.near_duplicates(docs).collect()}
+    monkeypatch.setattr(jaccard_join, "CENTRES", ())
+    assert {tuple(r) for r in jaccard_join.near_duplicates(docs).collect()} == expected
+
+
+def test_counts_above_a_byte_survive_packing():
+    found = np.concatenate([np.arange(300) * jaccard_join.GROUPS, [5, 6]]).astype(np.uint64)
+    counts = jaccard_join.unpack_counts(pd.Series(jaccard_join.pack_counts(found, np.repeat([0, 1], [300, 2]), 3)))
+    assert counts[0, 0] == 300 and counts[1, 5] == counts[1, 6] == 1 and counts.sum(axis=1).tolist() == [300, 2, 0]
+
+
 def test_crowded_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CROWDED", 8)
     monkeypatch.setattr(jaccard_join, "TILE", 60)

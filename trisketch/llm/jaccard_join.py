@@ -29,10 +29,14 @@ FILTER_BITS = 27
 NODE = 16
 #: Rare shingles that linked documents share at least, if they have so many.
 SHARED = 4
-#: Members of a block with which all others are compared first: one, then some more where it is crowded.
+#: Members of a larger block with which all others are compared first: one, then some more where it is crowded.
 CENTRES = (1, 12)
+#: Blocks of this many sets are compared with one member first; smaller ones are left to the tree.
+SEVERAL = 8
 #: Blocks of this many sets are crowded, and mostly hold the same sets as other blocks.
 CROWDED = 64
+#: Bits of a set's signature, which rules out most pairs without moving their shingles.
+SIGNATURE_BITS = 4096
 #: Points that one search compares; larger blocks are searched tile by tile.
 TILE = 2_000
 
@@ -71,6 +75,13 @@ def set_keys(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
+def signatures(found: np.ndarray, owners: np.ndarray, rows: int) -> np.ndarray:
+    """``SIGNATURE_BITS`` bits for each set, in words of 64, with one set for each shingle."""
+    bits = np.zeros((rows, SIGNATURE_BITS), np.uint8)
+    bits[owners, ((found >> np.uint64(20)) % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = 1
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def rare_shingles(found: np.ndarray, owners: np.ndarray, sizes: np.ndarray, counters: np.ndarray) -> np.ndarray:
     """Places of the shingles of which two linked documents must share some.
 
@@ -87,6 +98,17 @@ def rare_shingles(found: np.ndarray, owners: np.ndarray, sizes: np.ndarray, coun
     return order[kept]
 
 
+def pack_counts(found: np.ndarray, owners: np.ndarray, rows: int) -> list[bytes]:
+    """How many shingles of each set fall into each of ``GROUPS`` groups: a byte each, or four if any count needs more."""
+    counts = np.bincount(owners * GROUPS + (found % np.uint64(GROUPS)).astype(np.int64), minlength=rows * GROUPS).reshape(rows, GROUPS)
+    return [c.astype("<u4" if c.max() > 255 else np.uint8).tobytes() for c in counts]
+
+
+def unpack_counts(packed: pd.Series) -> np.ndarray:
+    """The count vectors that ``pack_counts`` made, one a row."""
+    return np.stack([np.frombuffer(c, np.uint8 if len(c) == GROUPS else "<u4").astype(np.int32) for c in packed])
+
+
 class CountTree:
     """R-tree over count vectors, each level an array of upper corners and smallest set sizes."""
 
@@ -220,7 +242,7 @@ def document_filter(chosen: DataFrame) -> np.ndarray:
 
 
 def sets_with_points(docs: DataFrame, chosen: DataFrame, work: Workspace) -> DataFrame:
-    """``set_key, n, shingles, counts`` of the texts of the ``chosen`` documents.
+    """``set_key, n, shingles, counts, bits`` of the texts of the ``chosen`` documents.
 
     No text is shuffled: a bitmap of fixed size tells which documents to take.
     It may let others through, so a set can have several rows.
@@ -235,18 +257,20 @@ def sets_with_points(docs: DataFrame, chosen: DataFrame, work: Workspace) -> Dat
                 found, owners = shingle_sets(data, offsets)
                 sizes = np.bincount(owners, minlength=rows.num_rows)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(found.view(np.int64)))
-                points = np.bincount(owners * GROUPS + (found % np.uint64(GROUPS)).astype(np.int64), minlength=rows.num_rows * GROUPS)
-                counts = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1) * GROUPS, pa.int32()), pa.array(points, pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array(set_keys(found, sizes)), pa.array(sizes), lists, counts], ["set_key", "n", "shingles", "counts"])
+                counts = pa.array(pack_counts(found, owners, rows.num_rows), pa.binary())
+                words = SIGNATURE_BITS // 64
+                bits = pa.ListArray.from_arrays(pa.array(np.arange(rows.num_rows + 1) * words, pa.int32()), pa.array(signatures(found, owners, rows.num_rows).ravel()))
+                yield pa.RecordBatch.from_arrays([pa.array(set_keys(found, sizes)), pa.array(sizes), lists, counts, bits], ["set_key", "n", "shingles", "counts", "bits"])
 
     texts = docs.where("doc_id IS NOT NULL").select("text", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << FILTER_BITS)).alias("bit"))
-    return work.store(texts.mapInArrow(build, "set_key long, n long, shingles array<long>, counts array<int>"))
+    return work.store(texts.mapInArrow(build, "set_key long, n long, shingles array<long>, counts binary, bits array<long>"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of sets whose Jaccard similarity is 0.8 or more.
 
-    The bound by counts comes first, so that only the shingles of sets with a
+    A bit that only one signature has stands for a shingle that the other set
+    lacks. That bounds the overlap, so that only the shingles of sets with a
     near partner are moved.
     """
 
@@ -254,8 +278,14 @@ def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
         return sets.select(F.col("set_key").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
     needed = (F.col("n_a") + F.col("n_b")) * 4
-    bound = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    near = work.store(pairs.join(side("a", "n", "counts"), "a").join(side("b", "n", "counts"), "b").where(bound * 9 >= needed).select("a", "b", needed.alias("needed")).distinct())
+
+    def most(own: str, other: str) -> F.Column:
+        lacking = F.zip_with(f"bits_{own}", f"bits_{other}", lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.col(f"n_{own}") - F.aggregate(lacking, F.lit(0), lambda total, x: total + x)
+
+    both = pairs.join(side("a", "n", "bits"), "a").join(side("b", "n", "bits"), "b")
+    alike = both.where((F.least("n_a", "n_b") * 9 >= needed) & (most("a", "b") * 9 >= needed) & (most("b", "a") * 9 >= needed))
+    near = work.store(alike.select("a", "b", needed.alias("needed")).distinct())
     ends = work.store(near.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
     few = sets.join(ends, "set_key", "left_semi")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -276,7 +306,7 @@ def search_blocks(placed: DataFrame, sets: DataFrame, work: Workspace) -> DataFr
     def search(bucket: pd.DataFrame) -> pd.DataFrame:
         found = [np.zeros((0, 2), np.int64)]
         for (block, low, high), rows in bucket.groupby(["block", "low", "high"], sort=False):
-            points = np.stack(rows["counts"]).astype(np.int32)
+            points = unpack_counts(rows["counts"])
             sizes, keys, part, tile = (rows[c].to_numpy() for c in ("n", "set_key", "component", "tile"))
             earlier = [c[c < block] if c is not None else np.zeros(0, np.int64) for c in rows["crowded"]]
             names, at = np.unique(np.concatenate(earlier), return_inverse=True)
@@ -311,10 +341,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more, and a group is all that links connect.
 
     Equal sets are handled as one. Sets that share a rare shingle form blocks.
-    Each block is first compared with a few of its members, which joins large
-    groups of near copies by few pairs. For what is left apart, an R-tree
-    over the shingle counts of the block's sets finds the pairs that may link,
-    and these are verified. No link is lost.
+    An R-tree over the shingle counts of a block's sets finds the pairs that may
+    link, and these are verified. Larger blocks are first compared with a few of
+    their members, which joins large groups of near copies by few pairs; the
+    tree then searches what is left apart. No link is lost.
 
     Returns ``doc_id, n_shingles, component_id`` (smallest ``doc_id`` of the
     group) for every row. A text that is null or has no words has no shingles
@@ -333,7 +363,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         placed = members.join(parts, "set_key")
         chosen_few = [F.min_by(F.struct("set_key", "component"), F.xxhash64("set_key", F.lit(turn), F.lit(k))) for k in range(centres)]
         blocks = placed.groupBy("block").agg(F.array_distinct(F.array(*chosen_few)).alias("c"), F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
-        centre = blocks.where((F.col("low") != F.col("high")) & (F.col("size") >= (CROWDED if turn else 2))).select("block", F.explode("c").alias("c"))
+        centre = blocks.where((F.col("low") != F.col("high")) & (F.col("size") >= (CROWDED if turn else SEVERAL))).select("block", F.explode("c").alias("c"))
         pairs = placed.join(centre, "block").where("component <> c.component").select(F.col("set_key").alias("a"), F.col("c.set_key").alias("b"))
         links = work.store(links.unionByName(verified(pairs.distinct(), sets, work)))
         parts = _parts(chosen, links, work, rounds=1)  # what stays apart is only compared once more
