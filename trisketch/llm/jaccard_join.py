@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trisketch.llm.components import connected_components
 from trisketch.llm.storage import Workspace
-from trisketch.llm.text_hashing import combine, mix, text_blocks, word_hashes
+from trisketch.llm.text_hashing import combine, frugal, mix, return_memory, text_blocks, word_hashes
 
 SHINGLE = 5
 #: Shingles are hashed into this many groups; a document's counts are its point in the tree.
@@ -150,6 +150,7 @@ class CountTree:
 def shingle_table(docs: DataFrame, work: Workspace) -> tuple[DataFrame, np.ndarray]:
     """``doc_id, n_shingles, set_key`` of every document, and a coarse count of every shingle."""
 
+    @frugal
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, np.int64)
         names = ["doc_id", "n_shingles", "set_key", "counters"]
@@ -178,6 +179,7 @@ def shared_shingle_groups(docs: DataFrame, counts: np.ndarray, buckets: int, wor
     # Logarithms in 16 bits keep the order good enough and fast to sort by.
     shared = docs.sparkSession.sparkContext.broadcast((np.log2(counts + 1.0) * 1024).astype(np.uint16))
 
+    @frugal
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
@@ -212,7 +214,10 @@ def shared_shingle_groups(docs: DataFrame, counts: np.ndarray, buckets: int, wor
         shared = np.zeros(len(sizes), np.int64)
         shared[once] = times
         inside = np.repeat((shared > 0) & (sizes > 1), sizes)
-        return pd.DataFrame({"block": np.repeat(blocks, sizes)[inside], "set_key": keys[inside].view(np.int64), "shared": np.repeat(shared, sizes)[inside]})
+        found = pd.DataFrame({"block": np.repeat(blocks, sizes)[inside], "set_key": keys[inside].view(np.int64), "shared": np.repeat(shared, sizes)[inside]})
+        del entries, shingles, keys, blocks
+        return_memory()
+        return found
 
     dealt = docs.select("text").mapInArrow(deal, "bucket long, entries binary")
     return work.store(dealt.groupBy("bucket").applyInPandas(match, "block long, set_key long, shared long"))
@@ -249,6 +254,7 @@ def sets_with_points(docs: DataFrame, chosen: DataFrame, work: Workspace) -> Dat
     """
     shared = docs.sparkSession.sparkContext.broadcast(document_filter(chosen))
 
+    @frugal
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bit = batch["bit"].to_numpy()
@@ -313,13 +319,14 @@ def search_blocks(placed: DataFrame, sets: DataFrame, work: Workspace) -> DataFr
             inside = np.zeros((len(keys), len(names)), np.float32)
             inside[np.repeat(np.arange(len(keys)), [len(e) for e in earlier]), at] = 1
             tree = CountTree(points, sizes)
-            for k in range(0, len(keys), 1024):
-                own = slice(k, k + 1024)
+            for k in range(0, len(keys), 256):
+                own = slice(k, k + 256)
                 wanted = (part[own, None] != part) & (keys[own, None] < keys) & ((tile[own, None] != tile) | (low == high))
                 if len(names) and rows["crowded_here"].iloc[0]:
                     wanted &= inside[own] @ inside.T == 0
                 i, j = tree.search(points[own], sizes[own], wanted)
                 found.append(np.column_stack([keys[own][i], keys[j]]))
+        return_memory()
         return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
     blocks = placed.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from trisketch.llm.storage import Workspace
+from trisketch.llm.text_hashing import frugal
 
 #: ``token_ids`` holds little-endian unsigned 32-bit integers.
 PIECES = (
@@ -138,6 +139,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096)
     def table(pieces: list[dict], part: int, closed: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([p | {"part": part, "closed": closed} for p in pieces], schema)
 
+    @frugal
     def tokenise_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, end = part_tokenizer(tokenizer_path), array("I", [end_id]).tobytes()
         part = TaskContext.get().partitionId()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.llm.storage import Workspace, free_names
-from trisketch.llm.text_hashing import mix, prefix_hashes, stretch_hashes, text_blocks
+from trisketch.llm.text_hashing import frugal, mix, prefix_hashes, stretch_hashes, text_blocks
 
 #: Bytes of a passage that counts as repeated.
 LENGTH = 100
@@ -155,6 +155,7 @@ def first_passages(data: np.ndarray, starts: np.ndarray, places: np.ndarray) ->
     return sent, hashes[sent], np.sort(order[equal & (places[order] != places[first])])
 
 
+@frugal
 def joined_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of each text that should equal an earlier stretch, from its sorted ``runs``.
 
@@ -191,6 +192,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
     crowded = CROWDED
     code = np.random.default_rng(attempt).permutation(256).astype(np.uint8)
 
+    @frugal
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
@@ -249,6 +251,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
 
     names = ["bucket", "copy", "doc", "tag", "start", "known", "bytes"]
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
             pieces = rows["pieces"].flatten()
@@ -333,6 +336,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     grouped = spans.groupBy(F.col("doc").alias(doc), F.col("tag").alias(tag)).agg(F.collect_list(F.struct("start", "count")).alias(runs))
     columns = [c for c in docs.columns if c.lower() not in ("kept", "removed")]
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
             kept, removed = [], []

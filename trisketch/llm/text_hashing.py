@@ -6,7 +6,8 @@ modulo 2**64, the hash of any stretch of bytes takes constant time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,26 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def return_memory() -> None:
+    """Give memory that this process has freed back to the system.
+
+    A worker process idles between stages, while Spark itself needs the memory.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory and have this
+    if trim:
+        trim(0)
+
+
+def frugal(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on the batches of a partition, which then returns the memory that it took."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        return_memory()
+
+    return run
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of ``batches``, each with the bytes of its texts and the offset at which each text starts.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from trisketch.llm.text_hashing import combine, text_blocks, word_hashes
+from trisketch.llm.text_hashing import combine, frugal, text_blocks, word_hashes
 
 BITS = 20
 #: Most labelled documents that the model is trained on, taken evenly by a hash of doc_id.
@@ -64,6 +64,7 @@ def train(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> tuple[np.ndarra
     without label are left out. Without any rows there are no weights.
     """
 
+    @frugal
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
             found, owner = features(data, offsets)
@@ -72,6 +73,7 @@ def train(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> tuple[np.ndarra
             lists = [x.astype("<i4").tobytes() for x in np.split(distinct & ((1 << BITS) - 1), cuts)]
             yield pa.RecordBatch.from_arrays([rows["place"], rows["label"], pa.array(lists, pa.binary())], ["place", "label", "features"])
 
+    @frugal
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         examples = [(np.frombuffer(f, "<i4"), y) for b in batches for f, y in zip(b["features"], b["label"], strict=True)]
         learnt = train_ftrl(examples)
@@ -101,6 +103,7 @@ def score(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray], columns: list
     kept = [c for c in columns or docs.columns if c.lower() != "score"]
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
+    @frugal
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dense = np.zeros(1 << BITS)
         dense[shared.value[0]] = shared.value[1]
