@@ -18,7 +18,9 @@ LENGTH = 100
 #: A passage is filed under the substring of this many bytes in it that has the least hash.
 ANCHOR = 36
 #: Anchors that one task compares.
-BUCKET_ANCHORS = 1_000_000
+BUCKET_ANCHORS = 400_000
+#: Entries that a task holds before it sends them on.
+FLUSH_ENTRIES = 250_000
 #: Passages around an anchor with more kinds of runs than this are compared one by one, dealt by their own bytes.
 CROWDED = 1_000
 _ENTRY = np.dtype([("anchor", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("tag", "<i8"), ("start", "<u4"), ("count", "u1")])
@@ -212,7 +214,7 @@ def repeated_spans(docs: DataFrame, work: Workspace, attempt: int = 0) -> DataFr
             entries["doc"], entries["tag"] = rows["doc"].to_numpy()[owner], rows["tag"].to_numpy()[owner]
             entries["start"] = starts - offsets[owner]
             held.append(entries)
-            if sum(map(len, held)) > 1_000_000:
+            if sum(map(len, held)) > FLUSH_ENTRIES:
                 yield flush()
         yield flush()
 
