@@ -9,7 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from trisketch.functions.hashing import HashRow
+from trisketch.operators import triangles
 from trisketch.operators.graph import canonical_edges, color_triple_edges, vertex_colors
 from trisketch.operators.triangles import (
     bucket_estimate,
@@ -167,6 +170,25 @@ def test_brute_force_on_a_dense_random_graph(spark):
         assert r.triangles == _brute(sub)
 
 
+def test_open_wedges_are_dropped_before_they_are_shuffled(spark, monkeypatch):
+    rnd = random.Random(11)
+    pairs = [(rnd.randint(-9, 300), rnd.randint(-9, 300)) for _ in range(6000)] + [(0, v) for v in range(300)]
+    simple = canonical_edges(_edges(spark, pairs)).cache()
+    monkeypatch.setattr(triangles, "BITMAP_FROM_EDGES", 0)
+    wedges = simple.select(F.col("u").alias("y"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(300).cast("bigint"))).alias("z")).where("y < z").distinct()
+    kept = triangles._likely_closed(wedges, simple, [], simple.count())
+    linked = wedges.join(simple.toDF("y", "z"), ["y", "z"])
+    assert linked.exceptAll(kept).isEmpty()
+    assert kept.count() - linked.count() < (wedges.count() - linked.count()) / 5
+    for ranked in (triangles.RANKED_VERTICES, 64):  # with 64, few degrees are known and most vertices are ordered by id
+        monkeypatch.setattr(triangles, "RANKED_VERTICES", ranked)
+        for bits in (triangles.BITMAP_BITS, 1 << 16):
+            monkeypatch.setattr(triangles, "BITMAP_BITS", bits)
+            assert triangle_count(simple).first().triangles == _brute(pairs)
+        found = {r.part: r.triangles for r in triangle_count(simple.withColumn("part", F.lit("a")), by=["part"]).collect()}
+        assert found == {"a": _brute(pairs)}
+
+
 def test_median_keeps_whole_numbers_beyond_double_precision(spark):
     from trisketch.operators.triangles import median_estimate
 

@@ -3,8 +3,8 @@
 Every edge points from its lower to its higher ``(degree, id)`` end. Two edges
 that leave one vertex form a wedge, and a wedge whose far ends are linked is a
 triangle. Every triangle is found exactly once, at its lowest-ranked vertex.
-Out-degrees are at most ``sqrt(2m)`` under this order, so a hub vertex holding
-a large share of all edges ranks last and starts few wedges. Edges and wedges
+A hub vertex holding a large share of all edges ranks last under this order and
+starts few wedges. Edges and wedges
 are rows of a few numbers: no shuffle carries a list of neighbours, and none is
 gathered anywhere.
 
@@ -26,11 +26,13 @@ Estimators from the triangle-counting literature are built on top:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.hashing import DEFAULT_PRIME, HashRow, color_of, edge_bucket, hash_rows_literal
+from trisketch.functions.hashing import DEFAULT_PRIME, HashRow, color_of, edge_bucket
 from trisketch.operators.common import require
 from trisketch.operators.graph import (
     sorted_triple,
@@ -41,20 +43,32 @@ from trisketch.operators.graph import (
 )
 
 
+# Most vertices whose degrees are broadcast to direct the edges.
+RANKED_VERTICES = 1 << 20
+# Graphs with more edges than this drop open wedges by a bitmap of their edges, of at most BITMAP_BITS (128 MB).
+BITMAP_FROM_EDGES = 1 << 19
+BITMAP_BITS = 1 << 30
+
+
 def orient_by_degree(simple: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """``(*by, src, dst, *carry)``: each simple edge directed from lower to higher ``(degree, id)``.
 
-    Degrees are one aggregate over both ends; the two lookups are equi-joins
-    that adaptive execution broadcasts while the degree table is small and
-    otherwise runs as sort-merge joins with skewed partitions split.
+    Only the degrees of the largest vertices are looked up, at most
+    ``RANKED_VERTICES`` of them, so they are broadcast and no edge is shuffled
+    for its direction. The others count as degree 0, that is, they are ordered
+    by id and come before the largest ones.
     """
     keys = list(by)
     ends = simple.select(*keys, F.explode(F.array("u", "v")).alias("_x"))
     deg = ends.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_d"))
-    du = deg.select(*keys, F.col("_x").alias("u"), F.col("_d").alias("_du"))
-    dv = deg.select(*keys, F.col("_x").alias("v"), F.col("_d").alias("_dv"))
-    e = simple.join(du, [*keys, "u"]).join(dv, [*keys, "v"])
-    u_first = (F.col("_du") < F.col("_dv")) | ((F.col("_du") == F.col("_dv")) & (F.col("u") < F.col("v")))
+    # 2m edge ends leave room for fewer than RANKED_VERTICES vertices above this degree.
+    ranked = deg.where(F.col("_d") > 2 * simple.count() // RANKED_VERTICES)
+    e = simple
+    for end in ("u", "v"):
+        degree = ranked.select(*keys, F.col("_x").alias(end), F.col("_d").alias(f"_d{end}"))
+        e = e.join(F.broadcast(degree), [*keys, end], "left")
+    du, dv = (F.coalesce(d, F.lit(0)) for d in ("_du", "_dv"))
+    u_first = (du < dv) | ((du == dv) & (F.col("u") < F.col("v")))
     return e.select(
         *keys,
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("src"),
@@ -63,6 +77,35 @@ def orient_by_degree(simple: DataFrame, by: Sequence[str] = (), carry: Sequence[
     )
 
 
+def _likely_closed(wedges: DataFrame, simple: DataFrame, keys: list[str], edges: int) -> DataFrame:
+    """``wedges`` without most of those whose far ends ``y`` and ``z`` are not linked.
+
+    Every edge marks one bit of a bitmap, at a place hashed from its ends. A
+    wedge whose bit is not marked has no closing edge. The bitmap has 8 to 16
+    bits an edge and at most ``BITMAP_BITS``; a fuller one lets more open wedges
+    through, which the closing join then drops.
+    """
+    bits = min(max(1 << (8 * edges - 1).bit_length(), 1 << 16), BITMAP_BITS)
+
+    def place(first: str, second: str) -> list[Column]:
+        at = F.pmod(F.xxhash64(*keys, first, second), F.lit(bits))
+        return [F.shiftright(at, 16).alias("_block"), at.bitwiseAND(65535).cast("int").alias("_at")]
+
+    # Every word also gets an empty mark, 65536 above its first place, so that a block's words are complete.
+    words = simple.sparkSession.range(bits // 64).select(
+        F.shiftright("id", 10).alias("_block"), (F.col("id").bitwiseAND(1023) * 64 + 65536).cast("int").alias("_at")
+    )
+    marks = simple.select(*place("u", "v")).unionByName(words).repartition("_block")
+    bit = F.when(F.col("_at") < 65536, F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_at").bitwiseAND(63)))
+    word = F.shiftright(F.col("_at").bitwiseAND(65535), 6).alias("_word")
+    merged = marks.groupBy("_block", word).agg(F.coalesce(F.bit_or(bit), F.lit(0)).alias("_bits"))
+    ordered = F.sort_array(F.collect_list(F.struct("_word", "_bits")))
+    bitmap = merged.groupBy("_block").agg(ordered["_bits"].alias("_words"))
+    word = F.get("_words", F.shiftright("_at", 6))
+    marked = F.call_function("shiftright", word, F.col("_at").bitwiseAND(63)).bitwiseAND(1) == 1
+    return wedges.select("*", *place("y", "z")).join(F.broadcast(bitmap), "_block").where(marked).select(*wedges.columns)
+
+
 def list_triangles(
     simple: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = (), sample: Column | None = None
 ) -> DataFrame:
@@ -74,7 +117,8 @@ def list_triangles(
 
     ``sample`` keeps only some wedges, by their columns ``x, y, z, c_xy`` and
     ``c_xz``. Wedges that it drops are neither shuffled nor closed, so a sampled
-    count costs less than the exact one.
+    count costs less than the exact one. In graphs of more than
+    ``BITMAP_FROM_EDGES`` edges the same holds for most wedges that stay open.
     """
     keys = list(by)
     out = orient_by_degree(simple, keys, carry)
@@ -83,6 +127,9 @@ def list_triangles(
     wedges = one.join(two, [*keys, "x"]).where(F.col("y") < F.col("z"))
     if sample is not None:
         wedges = wedges.where(sample)
+    edges = simple.count()
+    if edges > BITMAP_FROM_EDGES:
+        wedges = _likely_closed(wedges, simple, keys, edges)
     closing = simple.select(*keys, F.col("u").alias("y"), F.col("v").alias("z"), *[F.col(c).alias(f"{c}_yz") for c in carry])
     found = wedges.join(closing, [*keys, "y", "z"])
     return found.select(*keys, "x", "y", "z", *[f"{c}_{e}" for c in carry for e in ("xy", "xz", "yz")])
@@ -139,8 +186,11 @@ def color_estimate(simple: DataFrame, colors: int, row: HashRow, p: int = DEFAUL
 def triangles_by_bucket(simple: DataFrame, buckets: int, seed: int = 42) -> DataFrame:
     """``(bucket, triangles)``: triangles whose three edges share a seeded bucket."""
     check_buckets(buckets)
-    part = simple.select(edge_bucket("u", "v", buckets, seed).alias("bucket"), "u", "v")
-    return triangle_count(part, by=["bucket"])
+    part = simple.select("u", "v", edge_bucket("u", "v", buckets, seed).alias("bucket"))
+    found = list_triangles(part, carry=["bucket"], sample=F.col("bucket_xy") == F.col("bucket_xz")).where("bucket_yz = bucket_xy")
+    # Every edge adds 0 to its bucket, so buckets without triangles keep a row.
+    counted = found.select(F.col("bucket_xy").alias("bucket"), F.lit(1).alias("_t")).unionByName(part.select("bucket", F.lit(0).alias("_t")))
+    return counted.groupBy("bucket").agg(F.sum("_t").alias("triangles"))
 
 
 def bucket_estimate(simple: DataFrame, buckets: int, seed: int = 42) -> DataFrame:
@@ -215,25 +265,20 @@ def triangle_trials(
 ) -> DataFrame:
     """``(trial, estimate)``: the node-colour estimate once per hash row, all in one plan.
 
-    Each edge is tagged with every trial's colour parameters by ``inline`` of
-    a literal array, filtered to monochrome edges, and all trials are counted
-    together grouped by ``(trial, color)``. A trial without any monochrome
-    edge still gets a 0 row.
+    A trial counts the triangles whose three vertices share its colour. Wedges
+    that have one colour in no trial are dropped before they are closed. A trial
+    without such a triangle still gets a 0 row.
     """
     check_colors(colors, p)
     require(len(rows) >= 1, "need at least one trial")
-    tagged = simple.select("u", "v", F.inline(hash_rows_literal(list(rows))))
-    cu = color_of("u", F.col("a"), F.col("b"), colors, p)
-    cv = color_of("v", F.col("a"), F.col("b"), colors, p)
-    mono = tagged.where(cu == cv).select(F.col("row_id").alias("trial"), cu.alias("color"), "u", "v")
-    per_group = triangle_count(mono, by=["trial", "color"])
-    per_trial = per_group.groupBy("trial").agg(F.sum("triangles").alias("_t"))
+    same = []
+    for r in rows:
+        cx, cy, cz = (color_of(w, r.a, r.b, colors, p) for w in ("x", "y", "z"))
+        same.append((cx == cy) & (cy == cz))
+    counts = list_triangles(simple, sample=reduce(or_, same)).agg(*[F.count_if(s).alias(f"_t{i}") for i, s in enumerate(same)])
     scale = F.lit(colors).cast("bigint") * F.lit(colors).cast("bigint")
-    spark = simple.sparkSession
-    ids = spark.createDataFrame([(r.row_id,) for r in rows], "trial int")
-    return ids.join(per_trial, "trial", "left").select(
-        "trial", (F.coalesce("_t", F.lit(0)).cast("bigint") * scale).alias("estimate")
-    )
+    trials = [F.struct(F.lit(r.row_id).cast("int").alias("trial"), (F.col(f"_t{i}") * scale).alias("estimate")) for i, r in enumerate(rows)]
+    return counts.select(F.inline(F.array(*trials)))
 
 
 def array_median(values: Column) -> Column:
