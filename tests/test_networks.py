@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from trisketch.operators.common import discard, materialize_by
 from trisketch.operators.components import connected_components
 from trisketch.operators.graph import canonical_edges
 from trisketch.operators.triangles import list_triangles, triangle_count, vertex_clustering
@@ -142,3 +143,14 @@ def test_largest_components_of_the_stored_datasets(spark, data_dir, scratch_dir)
             largest = max(largest, len(part))
         assert (r.n_vertices, r.largest_component) == (len(near), largest)
     assert spark.read.parquet(scratch_dir).count() == len(rows) == 4
+
+
+def test_tables_stored_by_a_key_are_not_shuffled_for_joins_on_it(spark):
+    links = spark.range(500).selectExpr("id % 50 AS edge", "id AS one")
+    stored = materialize_by(links, "edge")
+    joined = stored.join(spark.range(40).selectExpr("id AS edge").hint("merge"), "edge")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # the other side only
+    assert joined.count() == 400
+    discard(stored)
+    assert not os.path.exists(stored._stored_at) and not spark.catalog.tableExists(stored._stored_as)
