@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.hashing import HashRow
 from trisketch.operators import triangles
-from trisketch.operators.graph import canonical_edges, color_triple_edges, vertex_colors
+from trisketch.operators.graph import canonical_edges, color_triple_edges, stored_graph, vertex_colors
 from trisketch.operators.triangles import (
     bucket_estimate,
     color_estimate,
@@ -189,6 +189,34 @@ def test_open_wedges_are_dropped_before_they_are_shuffled(spark, monkeypatch):
         assert found == {"a": _brute(pairs)}
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_graph_is_not_shuffled_to_close_triangles(spark, monkeypatch):
+    rnd = random.Random(12)
+    pairs = [(rnd.randint(0, 90), rnd.randint(0, 90)) for _ in range(1500)]
+    monkeypatch.setattr(triangles, "BITMAP_FROM_EDGES", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffles = []
+        for simple in (canonical_edges(_edges(spark, pairs)).cache(), stored_graph(_edges(spark, pairs))):
+            found = list_triangles(simple)
+            assert found.count() == _brute(pairs)
+            shuffles.append(_plan(found).count("Exchange hashpartitioning(y"))
+        assert shuffles[1] == 1  # the wedges; the edges that close them stay where they are
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_bitmap_of_edges_is_built_where_the_edges_are_stored(spark):
+    simple = stored_graph(spark.range(40000).selectExpr("id AS src", "id * 7 + 1 AS dst"))
+    kept = triangles._likely_closed(simple.toDF("y", "z"), simple, [], 40000)
+    assert kept.count() == simple.count()
+    assert "bitmap_construct_agg" in _plan(kept)  # a task sends whole blocks instead of a row for each edge
+
+
 def test_median_keeps_whole_numbers_beyond_double_precision(spark):
     from trisketch.operators.triangles import median_estimate
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.common import materialize
 from trisketch.operators.components import connected_components
-from trisketch.operators.graph import canonical_edges
-from trisketch.operators.triangles import list_triangles, vertex_clustering
+from trisketch.operators.graph import stored_graph
+from trisketch.operators.triangles import list_triangles, vertex_clustering, vertex_degrees
 
 
 def dataset_network_statistics(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def dataset_network_statistics(edges: DataFrame) -> DataFrame:
     the vertices, 0 for those with one neighbour. All datasets are worked out
     together. A dataset of self-loops has no vertices; its shares are NULL.
     """
-    simple = materialize(canonical_edges(edges, by=["dataset"]))
+    simple = stored_graph(edges, by=["dataset"])
     pairs = F.col("degree").cast("decimal(20,0)") * (F.col("degree") - 1) / 2
     statistics = vertex_clustering(simple, ["dataset"]).groupBy("dataset").agg(
         F.count(F.lit(1)).alias("n_vertices"),
@@ -46,20 +46,21 @@ def triangle_count_by_degree_bucket(simple: DataFrame) -> DataFrame:
     triangle counts in the range of its highest degree. ``neighbor_pairs`` are
     the pairs of neighbours of the range's vertices.
     """
-    degrees = materialize(simple.select(F.explode(F.array("u", "v")).alias("_x")).groupBy("_x").agg(F.count(F.lit(1)).alias("_d")))
-
-    def bucket(degree: str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(degree)) - 1).alias("min_degree")
-
-    ends = simple
-    for end in ("u", "v"):
-        ends = ends.join(degrees.select(F.col("_x").alias(end), F.col("_d").alias(f"_d{end}")), end)
-    higher = materialize(ends.select("u", "v", F.greatest("_du", "_dv").alias("top")))
-    found = list_triangles(higher, carry=["top"]).select(F.greatest("top_xy", "top_xz", "top_yz").alias("_d"))
+    degrees = materialize(vertex_degrees(simple))
+    # The lower end of a degree's range as a power of two.
+    ranges = degrees.select("vertex", (F.length(F.bin("degree")) - 1).cast("byte").alias("range"))
+    found = list_triangles(simple, degrees=degrees, corner=ranges.toDF("x", "range_x"))
+    # Triangles over one edge are counted together, so no more rows than edges in each range look up their ends.
+    counted = found.groupBy("y", "z", "range_x").agg(F.count(F.lit(1)).alias("_t"))
+    for end in ("y", "z"):
+        counted = counted.join(ranges.toDF(end, f"range_{end}"), end)
+    largest = F.greatest("range_x", "range_y", "range_z").alias("range")
     nothing = F.lit(0).cast("bigint")
-    vertices = degrees.select(bucket("_d"), F.lit(1).alias("_v"), (F.col("_d") * (F.col("_d") - 1) / 2).cast("bigint").alias("_p"), F.lit(0).alias("_t"))
-    rows = vertices.unionByName(found.select(bucket("_d"), F.lit(0).alias("_v"), nothing.alias("_p"), F.lit(1).alias("_t")))
-    return rows.groupBy("min_degree").agg(
+    pairs = (F.col("degree") * (F.col("degree") - 1) / 2).cast("bigint").alias("_p")
+    vertices = degrees.select((F.length(F.bin("degree")) - 1).cast("byte").alias("range"), F.lit(1).alias("_v"), pairs, nothing.alias("_t"))
+    rows = vertices.unionByName(counted.select(largest, F.lit(0).alias("_v"), nothing.alias("_p"), "_t"))
+    min_degree = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("range").cast("int")).alias("min_degree")
+    return rows.groupBy(min_degree).agg(
         F.sum("_v").alias("n_vertices"), F.sum("_p").alias("neighbor_pairs"), F.sum("_t").alias("triangles")
     )
 
