@@ -84,3 +84,13 @@ def test_line_feed_is_not_edge_padding_but_is_stream_padding(spark):
     assert {r.line_no: r.reason for r in malformed_edge_lines(edges).collect()} == {1: "bad_number"}
     lines = spark.createDataFrame([(1, 0, "5\n"), (1, 1, "6\r\n")], "batch_id bigint, line_no int, line string")
     assert sorted(r.item for r in stream_items(lines).collect()) == [5, 6]
+
+
+def test_lines_are_dealt_out_before_copies_are_looked_for(spark):
+    from trisketch.sources.item_stream import distinct_lines
+
+    lines = spark.createDataFrame([(1, 1, "5"), (1, 1, "5"), (1, 2, "5"), (2, 1, "x")], "batch_id long, line_no int, line string")
+    found = distinct_lines(lines)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "5"), (1, 2, "5"), (2, 1, "x")]
+    read = distinct_lines(lines)._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in read  # no task that reads a file holds all its keys

@@ -30,8 +30,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(batch_id, line_no)``: stored copies of a line count once.
 
     A batch DataFrame is de-duplicated with a shuffle on the full line key, so
-    a batch holding a large share of the stream still spreads over tasks.
+    a batch holding a large share of the stream still spreads over tasks. Few
+    lines have copies, so they are dealt out before copies are looked for: a
+    task holds the keys of its share, not those of a whole input file.
     """
+    if not lines.isStreaming:
+        lines = lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *LINE_KEY)
     return lines.dropDuplicates(LINE_KEY)
 
 
