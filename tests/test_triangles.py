@@ -180,8 +180,8 @@ def test_open_wedges_are_dropped_before_they_are_shuffled(spark, monkeypatch):
     linked = wedges.join(simple.toDF("y", "z"), ["y", "z"])
     assert linked.exceptAll(kept).isEmpty()
     assert kept.count() - linked.count() < (wedges.count() - linked.count()) / 5
-    for ranked in (triangles.RANKED_VERTICES, 64):  # with 64, few degrees are known and most vertices are ordered by id
-        monkeypatch.setattr(triangles, "RANKED_VERTICES", ranked)
+    for ranked in (triangles.VERTEX_GROUPS, 64):  # with 64, many vertices share a group or are ordered by id
+        monkeypatch.setattr(triangles, "VERTEX_GROUPS", ranked)
         for bits in (triangles.BITMAP_BITS, 1 << 16):
             monkeypatch.setattr(triangles, "BITMAP_BITS", bits)
             assert triangle_count(simple).first().triangles == _brute(pairs)
@@ -217,6 +217,39 @@ def test_bitmap_of_edges_is_built_where_the_edges_are_stored(spark):
     assert "bitmap_construct_agg" in _plan(kept)  # a task sends whole blocks instead of a row for each edge
 
 
+def test_bitmap_of_edges_drops_nearly_all_open_wedges(spark):
+    simple = stored_graph(spark.range(40000).selectExpr("id AS src", "id * 7 + 1 AS dst"))
+    unlinked = spark.range(40000).selectExpr("id AS y", "id * 7 + 2 AS z")
+    assert triangles._likely_closed(unlinked, simple, [], 40000).count() < 40000 * 0.04
+
+
+def test_directing_edges_sends_no_row_for_each_vertex(spark):
+    simple = canonical_edges(_edges(spark, K6))
+    assert "hashpartitioning(vertex" not in _plan(triangles.orient_by_degree(simple))
+
+
+def test_trials_shuffle_the_edges_once_and_buckets_hash_no_open_wedge(spark):
+    simple = stored_graph(_edges(spark, K6))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        trials = _plan(triangle_trials(simple, 4, ROWS)).splitlines()
+        buckets = _plan(bucket_estimate(simple, 4)).splitlines()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum("Exchange hashpartitioning(x" in line or "Exchange hashpartitioning(src" in line for line in trials if "Reused" not in line) == 1
+    assert not [line for line in buckets if "md5" in line and ("Filter" in line or "Join" in line)]
+
+
+def test_more_trials_than_one_number_has_bits(spark):
+    simple = canonical_edges(_edges(spark, K6))
+    rows = [HashRow(i, 1, i) for i in range(70)]  # with 2 colours, odd and even vertices part in every trial
+    assert [r.estimate for r in triangle_trials(simple, 2, rows).orderBy("trial").collect()] == [8] * 70
+
+
 def test_median_keeps_whole_numbers_beyond_double_precision(spark):
     from trisketch.operators.triangles import median_estimate
 
