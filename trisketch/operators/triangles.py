@@ -324,6 +324,10 @@ def flagged(name: str, i: int) -> Column:
     return F.col(f"{name}{i // FLAGS}").bitwiseAND(F.lit(1 << i % FLAGS).cast("bigint")) != 0
 
 
+def triangle_trials(
+    simple: DataFrame,
+    colors: int,
+    rows: Sequence[HashRow],
     p: int = DEFAULT_PRIME,
 ) -> DataFrame:
     """``(trial, estimate)``: the node-colour estimate once per hash row, all in one plan.
@@ -334,16 +338,12 @@ def flagged(name: str, i: int) -> Column:
     """
     check_colors(colors, p)
     require(len(rows) >= 1, "need at least one trial")
-
-    def alike(*vertices: str) -> list[Column]:
-        """For each trial, whether the vertices share its colour."""
-        hues = [[color_of(w, r.a, r.b, colors, p) for w in vertices] for r in rows]
-        return [reduce(and_, [first == other for other in others]) for first, *others in hues]
-
+    alike = as_flags([color_of("u", r.a, r.b, colors, p) == color_of("v", r.a, r.b, colors, p) for r in rows], "alike")
     # An edge with two colours in every trial is part of no triangle that counts.
-    part = simple.where(reduce(or_, alike("u", "v")))
-    same = alike("x", "y", "z")
-    counts = list_triangles(part, sample=reduce(or_, same)).agg(*[F.count_if(s).alias(f"_t{i}") for i, s in enumerate(same)])
+    part = simple.withColumns(alike).where(reduce(or_, [F.col(f) != 0 for f in alike]))
+    both = shared_flags(alike)
+    found = list_triangles(part, carry=list(alike), sample=reduce(or_, [f != 0 for f in both.values()]), tell=both)
+    counts = found.agg(*[F.count_if(flagged("alike", i)).alias(f"_t{i}") for i in range(len(rows))])
     scale = F.lit(colors).cast("bigint") * F.lit(colors).cast("bigint")
     trials = [F.struct(F.lit(r.row_id).cast("int").alias("trial"), (F.col(f"_t{i}") * scale).alias("estimate")) for i, r in enumerate(rows)]
     return counts.select(F.inline(F.array(*trials)))
