@@ -226,25 +226,30 @@ def color_estimate(simple: DataFrame, colors: int, row: HashRow, p: int = DEFAUL
 
 
 def _same_bucket_triangles(simple: DataFrame, buckets: int, seed: int) -> DataFrame:
-    """``(bucket)`` of every triangle whose three edges share one. Other wedges are dropped before they are closed."""
+    """``(bucket, _t)`` of triangles with two edges in one bucket; ``_t`` is 1 if the third is there too, else 0.
+
+    Other wedges are dropped before they are closed. The third edge's bucket is
+    worked out for closed wedges only.
+    """
     check_buckets(buckets)
-    part = simple.select("u", "v", edge_bucket("u", "v", buckets, seed).alias("bucket"))
-    same = (F.col("bucket_xy") == F.col("bucket_xz")) & (edge_bucket("y", "z", buckets, seed) == F.col("bucket_xy"))
-    return list_triangles(part, carry=["bucket"], sample=same).select(F.col("bucket_xy").alias("bucket"))
+    # Never null, so that Spark need not hash each edge once more to look for nulls.
+    part = simple.select("u", "v", F.coalesce(edge_bucket("u", "v", buckets, seed), F.lit(0)).alias("bucket"))
+    found = list_triangles(part, carry=["bucket"], sample=F.col("bucket_xy") == F.col("bucket_xz"), tell={"bucket": F.col("bucket_xy")})
+    return found.select("bucket", F.when(edge_bucket("y", "z", buckets, seed) == F.col("bucket"), 1).otherwise(0).alias("_t"))
 
 
 def triangles_by_bucket(simple: DataFrame, buckets: int, seed: int = 42) -> DataFrame:
     """``(bucket, triangles)``: triangles whose three edges share a seeded bucket."""
-    found = _same_bucket_triangles(simple, buckets, seed).withColumn("_t", F.lit(1))
     # Every edge adds 0 to its bucket, so buckets without triangles keep a row.
     edges = simple.select(edge_bucket("u", "v", buckets, seed).alias("bucket"), F.lit(0).alias("_t"))
+    found = _same_bucket_triangles(simple, buckets, seed)
     return found.unionByName(edges).groupBy("bucket").agg(F.sum("_t").alias("triangles"))
 
 
 def bucket_estimate(simple: DataFrame, buckets: int, seed: int = 42) -> DataFrame:
     """``(estimate)``: C² times the same-bucket triangles, computed once on the simple graph."""
     scale = F.lit(buckets).cast("bigint") * F.lit(buckets).cast("bigint")
-    return _same_bucket_triangles(simple, buckets, seed).agg((F.count(F.lit(1)) * scale).alias("estimate"))
+    return _same_bucket_triangles(simple, buckets, seed).agg((F.count_if(F.col("_t") == 1) * scale).alias("estimate"))
 
 
 def _triple_keys(simple: DataFrame, colors: int, row: HashRow, p: int) -> DataFrame:
