@@ -308,10 +308,6 @@ def exact_triangles_by_color(simple: DataFrame, colors: int, row: HashRow, p: in
     return per_key.agg(F.coalesce(F.sum("triangles"), F.lit(0)).cast("bigint").alias("triangles"))
 
 
-def triangle_trials(
-    simple: DataFrame,
-    colors: int,
-    rows: Sequence[HashRow],
 def as_flags(conditions: Sequence[Column], name: str) -> dict[str, Column]:
     """``conditions`` as bits of the whole numbers ``name0``, ``name1`` and so on, ``FLAGS`` in each."""
     bits = [F.when(c, F.lit(1 << i % FLAGS).cast("bigint")).otherwise(F.lit(0).cast("bigint")) for i, c in enumerate(conditions)]
