@@ -42,6 +42,14 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_shared_shingles_are_sent_in_13_bytes():
+    entries = np.array([[0xFEDCBA9876543210, 0x0123456789ABCDEF], [5, 2**64 - 1]], np.uint64)
+    packed = jaccard_join.pack_entries(entries)
+    assert len(packed) == 26
+    assert jaccard_join.unpack_entries(packed).tolist() == [[0xFEDCBA9876000000, 0x0123456789ABCDEF], [0, 2**64 - 1]]
+    assert len(jaccard_join.unpack_entries(jaccard_join.pack_entries(entries[:0]))) == 0
+
+
 def test_near_duplicates_equal_brute_force(docs, empty):
     sets = {}
     for i, text in enumerate(made_texts()):
