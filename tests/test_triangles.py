@@ -261,3 +261,8 @@ def test_median_keeps_whole_numbers_beyond_double_precision(spark):
     assert median(2**53 + 5, 0, 2**53 + 1) == 2**53 + 1
     assert median(1, 4) == 2
     assert median() is None
+
+
+def test_edges_are_dealt_out_before_repeats_are_looked_for(spark):
+    plan = _plan(canonical_edges(_edges(spark, K6)))
+    assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning(u") :]  # no task holds the edges of its whole file
