@@ -266,3 +266,16 @@ def test_median_keeps_whole_numbers_beyond_double_precision(spark):
 def test_edges_are_dealt_out_before_repeats_are_looked_for(spark):
     plan = _plan(canonical_edges(_edges(spark, K6)))
     assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning(u") :]  # no task holds the edges of its whole file
+
+
+def test_job_counts_records_that_are_no_edge_without_holding_a_file(spark, monkeypatch):
+    from trisketch.plans import triangle_jobs
+
+    stored = []
+    monkeypatch.setattr(triangle_jobs, "materialize_by", lambda df, *keys, dealt: stored.append(df) or df)
+    rows = [(1, 2), (2, 1), (1, 2), (3, 3), (None, 4), (5, None), (None, None), (2, 9)]
+    n_edges, simple = triangle_jobs.counted_graph(spark.createDataFrame(rows, "src bigint, dst bigint").repartition(3))
+    assert n_edges.first().n_edges == len(rows)
+    assert sorted(map(tuple, simple.collect())) == [(1, 2), (2, 9)]
+    plan = _plan(stored[0])
+    assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning(u") :]
