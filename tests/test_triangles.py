@@ -279,3 +279,8 @@ def test_job_counts_records_that_are_no_edge_without_holding_a_file(spark, monke
     assert sorted(map(tuple, simple.collect())) == [(1, 2), (2, 9)]
     plan = _plan(stored[0])
     assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning(u") :]
+
+
+def test_stored_graph_is_written_small(spark):
+    stored = stored_graph(spark.range(40000).selectExpr("id AS src", "id * 7 + 1 AS dst"))
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
