@@ -284,3 +284,8 @@ def test_job_counts_records_that_are_no_edge_without_holding_a_file(spark, monke
 def test_stored_graph_is_written_small(spark):
     stored = stored_graph(spark.range(40000).selectExpr("id AS src", "id * 7 + 1 AS dst"))
     assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
+
+
+def test_wedges_of_one_bucket_are_joined_by_their_corner_only(spark):
+    joins = [line for line in _plan(bucket_estimate(stored_graph(_edges(spark, K6)), 4)).splitlines() if "Join [" in line]
+    assert joins and not [line for line in joins if "bucket_x" in line.split("], [")[0]]

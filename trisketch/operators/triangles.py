@@ -234,7 +234,9 @@ def _same_bucket_triangles(simple: DataFrame, buckets: int, seed: int) -> DataFr
     check_buckets(buckets)
     # Never null, so that Spark need not hash each edge once more to look for nulls.
     part = simple.select("u", "v", F.coalesce(edge_bucket("u", "v", buckets, seed), F.lit(0)).alias("bucket"))
-    found = list_triangles(part, carry=["bucket"], sample=F.col("bucket_xy") == F.col("bucket_xz"), tell={"bucket": F.col("bucket_xy")})
+    # As a difference, not as an equality that joins by it too: sorting edges by two columns costs more than it saves.
+    alike = F.col("bucket_xy").bitwiseXOR(F.col("bucket_xz")) == 0
+    found = list_triangles(part, carry=["bucket"], sample=alike, tell={"bucket": F.col("bucket_xy")})
     return found.select("bucket", F.when(edge_bucket("y", "z", buckets, seed) == F.col("bucket"), 1).otherwise(0).alias("_t"))
 
 
