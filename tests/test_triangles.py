@@ -289,3 +289,11 @@ def test_stored_graph_is_written_small(spark):
 def test_wedges_of_one_bucket_are_joined_by_their_corner_only(spark):
     joins = [line for line in _plan(bucket_estimate(stored_graph(_edges(spark, K6)), 4)).splitlines() if "Join [" in line]
     assert joins and not [line for line in joins if "bucket_x" in line.split("], [")[0]]
+
+
+def test_large_graphs_are_directed_by_some_of_their_edges(spark, monkeypatch):
+    monkeypatch.setattr(triangles, "SIZED_WHOLE", 100, raising=False)
+    star = stored_graph(_edges(spark, [(0, leaf) for leaf in range(1, 3000)]))
+    directed = triangles.orient_by_degree(star)
+    assert [r.dst for r in directed.select("dst").distinct().collect()] == [0]  # a hub still ranks last
+    assert "pmod(hash(" in _plan(directed)
