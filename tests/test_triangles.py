@@ -297,3 +297,11 @@ def test_large_graphs_are_directed_by_some_of_their_edges(spark, monkeypatch):
     directed = triangles.orient_by_degree(star)
     assert [r.dst for r in directed.select("dst").distinct().collect()] == [0]  # a hub still ranks last
     assert "pmod(hash(" in _plan(directed)
+
+
+def test_edges_are_counted_once_for_a_listing(spark, monkeypatch):
+    simple, calls = canonical_edges(_edges(spark, K6)), []
+    count = type(simple).count
+    monkeypatch.setattr(type(simple), "count", lambda df: calls.append(df) or count(df))
+    list_triangles(simple)
+    assert len(calls) == 1

@@ -64,7 +64,11 @@ def vertex_degrees(simple: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def orient_by_degree(
-    simple: DataFrame, by: Sequence[str] = (), carry: Sequence[str] = (), degrees: DataFrame | None = None
+    simple: DataFrame,
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    degrees: DataFrame | None = None,
+    edges: int | None = None,
 ) -> DataFrame:
     """``(*by, src, dst, *carry)``: each simple edge directed from lower to higher ``(degree, id)``, nearly.
 
@@ -74,14 +78,14 @@ def orient_by_degree(
     average size count as 0, that is, their vertices are ordered by id and come
     first. Any order finds the same triangles, and a good one only saves wedges, so in a
     large graph every ``SIZED_BY``-th edge is counted. ``degrees`` are the graph's
-    :func:`vertex_degrees`, if they are known already.
+    :func:`vertex_degrees` and ``edges`` is the number of its edges, if known already.
     """
     keys = list(by)
 
     def group(vertex: str) -> Column:
         return F.pmod(F.xxhash64(*keys, vertex), F.lit(VERTEX_GROUPS)).cast("int")
 
-    counted = simple.count()
+    counted = simple.count() if edges is None else edges
     if degrees is None:
         some = simple
         if counted > SIZED_WHOLE:
@@ -165,7 +169,8 @@ def list_triangles(
     come back instead of these, so that only they are shuffled with a wedge's ends.
     """
     keys = list(by)
-    out = orient_by_degree(simple, keys, carry, degrees)
+    edges = simple.count()
+    out = orient_by_degree(simple, keys, carry, degrees, edges)
     one = out.select(*keys, F.col("src").alias("x"), F.col("dst").alias("y"), *[F.col(c).alias(f"{c}_xy") for c in carry])
     two = out.select(*keys, F.col("src").alias("x"), F.col("dst").alias("z"), *[F.col(c).alias(f"{c}_xz") for c in carry])
     known = []
@@ -179,7 +184,6 @@ def list_triangles(
     if tell is not None:
         first = ["y", "z", *tell]
         wedges = wedges.select(*keys, "y", "z", *[column.alias(name) for name, column in tell.items()])
-    edges = simple.count()
     if edges > BITMAP_FROM_EDGES:
         wedges = _likely_closed(wedges, simple, keys, edges)
     closing = simple.select(*keys, F.col("u").alias("y"), F.col("v").alias("z"), *[F.col(c).alias(f"{c}_yz") for c in carry])
